@@ -80,3 +80,22 @@ def _with_parsed_time(schema: T.StructType) -> T.StructType:
 # Purchase and trip records after ingest: the event time is a UTC timestamp.
 PURCHASE_SCHEMA = _with_parsed_time(PURCHASE_JSON_SCHEMA)
 TRIP_SCHEMA = _with_parsed_time(TRIP_JSON_SCHEMA)
+
+
+_SIMPLE_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def flat_schema(columns: str) -> T.StructType:
+    """A flat schema from ``"name TYPE, ..."`` text, usable before any session exists."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name.upper()]))
+    return T.StructType(fields)

@@ -8,11 +8,15 @@ from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table; with a schema, partition columns keep their declared type."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read a Parquet table.
+
+    With a schema, partition columns keep their declared type and the columns
+    come back in the schema's order (Spark otherwise appends partition
+    columns at the end).
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

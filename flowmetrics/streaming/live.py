@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowmetrics.functions import newest_purchase_order, newest_trip_order
 from flowmetrics.operators import purchases, trips
 from flowmetrics.operators.timeseries import bucketed, fill_gaps, latest
-from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA
+from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA, flat_schema
 from flowmetrics.streaming.publish import publish_version, read_published
 
 
@@ -37,8 +37,8 @@ class LiveMetric:
     schema: T.StructType
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _schema(columns: str) -> T.StructType:
+    return flat_schema(columns)
 
 
 def start_live(
