@@ -18,14 +18,30 @@ PURCHASE_FILES = "purchase_files.parquet"
 TRIP_FILES = "trip_files.parquet"
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """A table of landed files, spread over the cluster before parsing.
+
+    JSON parsing is the expensive step. A scan yields fewer partitions than
+    the cluster has cores only when the table is small (a handful of row
+    groups); then a round-robin repartition of those few rows lets every core
+    parse. Large tables already scan in many partitions and are left as they
+    are, so no shuffle is added where it would cost.
+    """
+    files = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores)
+    return files
+
+
 def purchase_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All purchase records parsed from the landed purchase files."""
-    return purchase_records_from_files(spark.read.parquet(f"{tables_dir}/{PURCHASE_FILES}"))
+    return purchase_records_from_files(read_landed_files(spark, f"{tables_dir}/{PURCHASE_FILES}"))
 
 
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trip records parsed from the landed trip files."""
-    return trip_records_from_files(spark.read.parquet(f"{tables_dir}/{TRIP_FILES}"))
+    return trip_records_from_files(read_landed_files(spark, f"{tables_dir}/{TRIP_FILES}"))
 
 
 # Purchases ---------------------------------------------------------------
