@@ -6,15 +6,16 @@ UTC). The filled form has one row for every bucket from the first to the last
 occupied one, empty buckets holding the fill value; the sparse form lists only
 occupied buckets.
 
-Gap filling builds a spine of bucket starts from the per-key bounds. The spine
-grows with the covered time span, not with the number of rows, and is built in
-two steps (days, then buckets of each day) after spreading the day rows over
-the cluster, so no single array or task holds more than one day of buckets.
+Gap filling adds the empty buckets between consecutive occupied ones. Their
+number grows with the covered time span, not with the number of rows, and they
+are generated in two steps (days, then buckets of each day) after spreading
+the day rows over the cluster, so no array or task holds more than one day of
+buckets.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions import bucket_start, width_seconds
@@ -47,45 +48,63 @@ def fill_gaps(
     """Add the empty buckets between each key's first and last occupied bucket.
 
     ``agg`` holds one row per (keys, bucket); columns named in ``fill`` take
-    that value in added buckets (and where they are null).
+    that value in added buckets (and where they are null), other columns are
+    null there.
+
+    Each occupied bucket looks up the next occupied one of its key (``lead``
+    over the aggregate, which has one row per occupied bucket, so its size is
+    bounded by the time span) and emits itself followed by the empty buckets
+    up to that next one. The input is aggregated once, and no join or union
+    is needed. The range is cut into days before its buckets are generated,
+    and the day rows are spread over the cluster first, so no array or task
+    holds more than a day of buckets even after a long gap.
     """
     w = width_seconds(width)
     day = F.lit(SECONDS_PER_DAY).cast("bigint")
     step = F.lit(w).cast("bigint")
     key_cols = [F.col(k) for k in keys]
+    value_cols = [c for c in agg.columns if c not in keys and c != bucket_col]
     secs = F.unix_seconds(F.col(bucket_col))
-    bounds = agg.groupBy(*key_cols).agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-    days = bounds.select(
+    following = F.lead(secs).over(Window.partitionBy(*key_cols).orderBy(secs))
+    ranges = agg.select(
         *key_cols,
-        "_lo",
-        "_hi",
+        *[F.col(c) for c in value_cols],
+        secs.alias("_at"),
+        F.coalesce(following - step, secs).alias("_until"),
+    )
+    days = ranges.select(
+        "*",
         F.explode(
-            F.sequence(F.col("_lo") - F.pmod("_lo", day), F.col("_hi") - F.pmod("_hi", day), day)
+            F.sequence(
+                F.col("_at") - F.pmod("_at", day), F.col("_until") - F.pmod("_until", day), day
+            )
         ).alias("_day"),
     )
     partitions = int(agg.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     days = days.repartition(partitions, *key_cols, F.col("_day"))
-    spine = days.select(
-        *key_cols,
+    buckets = days.select(
+        "*",
         F.explode(
             F.sequence(
-                F.greatest(F.col("_day"), F.col("_lo")),
-                F.least(F.col("_day") + day - step, F.col("_hi")),
+                F.greatest(F.col("_day"), F.col("_at")),
+                F.least(F.col("_day") + day - step, F.col("_until")),
                 step,
             )
         ).alias("_start"),
-    ).select(*key_cols, F.timestamp_seconds(F.col("_start")).alias(bucket_col))
-    filled = spine.join(agg, on=[*keys, bucket_col], how="left")
-    return filled.select(
+    )
+    occupied = F.col("_start") == F.col("_at")
+
+    def value(c: str) -> Column:
+        dtype = agg.schema[c].dataType
+        if c in fill:
+            filler = F.lit(fill[c]).cast(dtype)
+            return F.when(occupied, F.coalesce(F.col(c), filler)).otherwise(filler).alias(c)
+        return F.when(occupied, F.col(c)).otherwise(F.lit(None).cast(dtype)).alias(c)
+
+    return buckets.select(
         *key_cols,
-        F.col(bucket_col),
-        *[
-            F.coalesce(F.col(c), F.lit(fill[c]).cast(agg.schema[c].dataType)).alias(c)
-            if c in fill
-            else F.col(c)
-            for c in agg.columns
-            if c not in keys and c != bucket_col
-        ],
+        F.timestamp_seconds(F.col("_start")).alias(bucket_col),
+        *[value(c) for c in value_cols],
     )
 
 

@@ -12,7 +12,7 @@ landing folder read as text) and the streaming ingest, so the stream's sink
 equals the batch parse of the same files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,27 +23,43 @@ from flowmetrics.schemas import PURCHASE_JSON_SCHEMA, TRIP_JSON_SCHEMA
 _LINE_BREAK = r"\r\n|\r|\n"
 
 
+def _non_empty_lines(body: Column) -> Column:
+    return F.filter(F.split(body, _LINE_BREAK), lambda line: F.length(line) > 0)
+
+
 def landed_file_lines(files: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per non-empty line of each landed file body, in column ``value``.
 
     Zero-byte bodies give no rows; repeated (redelivered) bodies give their
-    lines once per delivery. The explode is a narrow, per-row operation.
+    lines once per delivery.
     """
-    lines = files.select(F.explode(F.split(F.col(body_col), _LINE_BREAK)).alias("value"))
-    return lines.filter(F.length("value") > 0)
+    return files.select(F.explode(_non_empty_lines(F.col(body_col))).alias("value"))
+
+
+def _typed_records(parsed: DataFrame, json_schema: T.StructType) -> DataFrame:
+    fields = [
+        (event_time(F.col(f.name)) if f.name == "timestamp" else F.col(f.name)).alias(f.name)
+        for f in json_schema.fields
+    ]
+    return parsed.select(*fields)
 
 
 def _parse_lines(lines: DataFrame, json_schema: T.StructType, line_col: str) -> DataFrame:
+    # Parsing inside a generator keeps each line parsed exactly once: a later
+    # filter on a parsed field cannot be pushed below the generator, so the
+    # optimizer never copies the JSON parse into the filter condition.
     parsed = lines.filter(F.length(line_col) > 0).select(
-        F.from_json(F.col(line_col), json_schema, {"mode": "PERMISSIVE"}).alias("r")
+        F.inline(F.array(F.from_json(F.col(line_col), json_schema, {"mode": "PERMISSIVE"})))
     )
-    fields = []
-    for field in json_schema.fields:
-        value = F.col(f"r.{field.name}")
-        if field.name == "timestamp":
-            value = event_time(value)
-        fields.append(value.alias(field.name))
-    return parsed.select(*fields)
+    return _typed_records(parsed, json_schema)
+
+
+def _parse_files(files: DataFrame, json_schema: T.StructType, body_col: str) -> DataFrame:
+    records = F.transform(
+        _non_empty_lines(F.col(body_col)),
+        lambda line: F.from_json(line, json_schema, {"mode": "PERMISSIVE"}),
+    )
+    return _typed_records(files.select(F.inline(records)), json_schema)
 
 
 def parse_purchase_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -58,12 +74,12 @@ def parse_trip_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
 
 def purchase_records_from_files(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Purchase records from a table of landed files (one row per file)."""
-    return parse_purchase_lines(landed_file_lines(files, body_col))
+    return _parse_files(files, PURCHASE_JSON_SCHEMA, body_col)
 
 
 def trip_records_from_files(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Trip records from a table of landed files (one row per file)."""
-    return parse_trip_lines(landed_file_lines(files, body_col))
+    return _parse_files(files, TRIP_JSON_SCHEMA, body_col)
 
 
 def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
