@@ -247,7 +247,10 @@ def start_live_latest(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_published(spark, out_dir, spec.schema, before_batch=batch_id)
+        if batch_id == 0:  # nothing can have been published before the first batch
+            previous = spark.createDataFrame([], spec.schema)
+        else:
+            previous = read_published(spark, out_dir, spec.schema, before_batch=batch_id)
         current = latest(spec.keep(batch), spec.n, spec.order())
         merged = latest(previous.unionByName(current), spec.n, spec.order())
         publish_version(merged, out_dir, batch_id)

@@ -1,3 +1,5 @@
+"""Parsing of landed event files. The event bodies, including the cut-off ones, are made up for the test."""
+
 import datetime as dt
 
 from flowmetrics.sources import purchase_records_from_files, trip_records_from_files

@@ -1,3 +1,5 @@
+"""Purchase metrics. All purchases here are made up for the test."""
+
 import datetime as dt
 
 from flowmetrics.operators import purchases

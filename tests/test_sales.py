@@ -1,3 +1,5 @@
+"""Sales reading, cleaning and KPI jobs. All sales lines here are made up for the test."""
+
 import contextlib
 import datetime as dt
 import io

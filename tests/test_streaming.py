@@ -1,3 +1,5 @@
+"""Streaming ingest and live metrics. The landed files, including the empty and cut-off ones, are made up for the test."""
+
 import datetime as dt
 import json
 import os

@@ -1,3 +1,5 @@
+"""Trip metrics. All trips here are made up for the test."""
+
 import datetime as dt
 
 import pytest
