@@ -118,6 +118,20 @@ def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     return sales.kpi_long_form(clean, SERVING_TOP_N)
 
 
+def category_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per category for the category chart, largest first.
+
+    The chart recomputes each line total as ``price * quantity`` from the
+    clean layer rather than trusting the stored ``total_amount``; the
+    aggregate is tiny (one row per category), so it is what a plotting
+    client should collect.
+    """
+    clean = read_table(spark, SalesLayout(root).clean, SALES_CLEAN_SCHEMA).transform(
+        cleaning.with_total_amount
+    )
+    return sales.category_revenue(clean, alias="revenue", ordered=True)
+
+
 def read_clean_category(spark: SparkSession, root: str, category: str) -> DataFrame:
     """Clean rows of one category, reading only that category's folder."""
     return read_category(spark, SalesLayout(root).clean_by_category, SALES_CLEAN_SCHEMA, category)
