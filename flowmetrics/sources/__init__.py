@@ -7,6 +7,7 @@ from flowmetrics.sources.events import (
     purchase_records_from_files,
     read_landing_lines,
     trip_records_from_files,
+    with_event_time,
 )
 from flowmetrics.sources.sales_csv import read_sales_csv, write_sales_csv
 from flowmetrics.sources.snapshot import read_snapshot
@@ -24,6 +25,7 @@ __all__ = [
     "read_snapshot",
     "read_table",
     "trip_records_from_files",
+    "with_event_time",
     "write_csv",
     "write_sales_csv",
     "write_table",

@@ -36,6 +36,11 @@ def landed_file_lines(files: DataFrame, body_col: str = "body") -> DataFrame:
     return files.select(F.explode(_non_empty_lines(F.col(body_col))).alias("value"))
 
 
+def with_event_time(df: DataFrame, col: str = "timestamp") -> DataFrame:
+    """Replace the text column ``col`` by its strictly parsed UTC timestamp (null if unreadable)."""
+    return df.withColumn(col, event_time(F.col(col)))
+
+
 def _typed_records(parsed: DataFrame, json_schema: T.StructType) -> DataFrame:
     fields = [
         (event_time(F.col(f.name)) if f.name == "timestamp" else F.col(f.name)).alias(f.name)

@@ -23,12 +23,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Write ``df`` as Parquet at ``path``, replacing any previous table there.
 
     With ``partition_by`` the table gets one folder per distinct value (null
-    values go to Spark's default-partition folder and read back as null). The
-    rows are not hash-shuffled by the partition value first: a category that
-    holds a third of all rows would then be written by a single task. Each
-    task sorts its own rows by the partition columns and writes one file per
-    folder it touches instead.
+    values go to Spark's default-partition folder and read back as null).
+    Rows are first rebalanced by the partition columns: with adaptive
+    execution on, Spark shuffles them so each task holds few partition
+    values, splits the partitions of a value that holds a large share of
+    the rows (one category may hold a third of them) and merges small ones.
+    Files then come out near the advisory partition size, instead of one
+    small file per task and value, or one task writing a whole hot value.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -103,23 +103,41 @@ TRIP_PEAK_HOUR = LiveMetric(
     schema=_schema("hour INT, trips BIGINT"),
 )
 
-TRIP_TRAFFIC = LiveMetric(
-    state=lambda records: bucketed(
-        trips.valid_trips(records), "timestamp", trips.TRAFFIC_WIDTH, {"trips": F.count(F.lit(1))}
-    ),
-    finalize=lambda state: fill_gaps(state, trips.TRAFFIC_WIDTH, {"trips": 0}),
-    schema=_schema("window_start TIMESTAMP, trips BIGINT"),
+def windowed_metric(
+    width: str,
+    aggs: Callable[[], Mapping[str, Column]],
+    fill: Mapping[str, object],
+    schema: T.StructType,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+    ts_col: str = "timestamp",
+) -> LiveMetric:
+    """A live gap-filled time series: ``aggs()`` per ``width`` bucket of ``ts_col``.
+
+    State is one row per occupied bucket and is never dropped, so a record
+    that lands days late still updates its old bucket. For a bounded state
+    on an endless stream, use :func:`watermarked_traffic`-style append mode.
+    """
+    return LiveMetric(
+        state=lambda records: bucketed(keep(records), ts_col, width, aggs()),
+        finalize=lambda state: fill_gaps(state, width, fill),
+        schema=schema,
+    )
+
+
+TRIP_TRAFFIC = windowed_metric(
+    trips.TRAFFIC_WIDTH,
+    lambda: {"trips": F.count(F.lit(1))},
+    {"trips": 0},
+    _schema("window_start TIMESTAMP, trips BIGINT"),
+    keep=trips.valid_trips,
 )
 
-TRIP_FARE_TREND = LiveMetric(
-    state=lambda records: bucketed(
-        trips.valid_trips(records),
-        "timestamp",
-        trips.TREND_WIDTH,
-        {"fare": F.coalesce(F.sum("fare"), F.lit(0)).cast("bigint")},
-    ),
-    finalize=lambda state: fill_gaps(state, trips.TREND_WIDTH, {"fare": 0}),
-    schema=_schema("window_start TIMESTAMP, fare BIGINT"),
+TRIP_FARE_TREND = windowed_metric(
+    trips.TREND_WIDTH,
+    lambda: {"fare": F.coalesce(F.sum("fare"), F.lit(0)).cast("bigint")},
+    {"fare": 0},
+    _schema("window_start TIMESTAMP, fare BIGINT"),
+    keep=trips.valid_trips,
 )
 
 TRIP_ALERTS = LiveMetric(
@@ -201,15 +219,11 @@ PURCHASE_PRODUCT_REVENUE = LiveMetric(
     schema=_schema("product STRING, revenue DOUBLE"),
 )
 
-PURCHASE_REVENUE_TREND = LiveMetric(
-    state=lambda records: bucketed(
-        records,
-        "timestamp",
-        purchases.TREND_WIDTH,
-        {"revenue": F.coalesce(F.sum("price"), F.lit(0.0))},
-    ),
-    finalize=lambda state: fill_gaps(state, purchases.TREND_WIDTH, {"revenue": 0.0}),
-    schema=_schema("window_start TIMESTAMP, revenue DOUBLE"),
+PURCHASE_REVENUE_TREND = windowed_metric(
+    purchases.TREND_WIDTH,
+    lambda: {"revenue": F.coalesce(F.sum("price"), F.lit(0.0))},
+    {"revenue": 0.0},
+    _schema("window_start TIMESTAMP, revenue DOUBLE"),
 )
 
 
