@@ -14,6 +14,7 @@ written first and every later output reads that written table back, which
 also cuts the lineage so a lost executor never forces the cleaning to rerun.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ from flowmetrics.operators import cleaning, sales
 from flowmetrics.schemas import SALES_CLEAN_SCHEMA, SALES_COLUMNS
 from flowmetrics.sources import read_category, read_sales_csv, read_table, write_csv, write_table
 
+LOG = logging.getLogger(__name__)
+
 CURATED_TOP_N = 5
 SERVING_TOP_N = 10
 
@@ -88,10 +91,17 @@ def run_sales_pipeline(spark: SparkSession, csv_path: str, root: str) -> Cleanin
     write_table(sales.category_revenue(clean), layout.curated("category_revenue"))
     write_table(sales.top_products(clean, CURATED_TOP_N), layout.curated("top_products"))
     write_table(sales.avg_transaction(clean), layout.curated("avg_transaction"))
-    return CleaningAudit(
+    result = CleaningAudit(
         raw_count=int(audit.get["raw_count"]),
         clean_count=int(clean_observation.get["clean_count"]),
     )
+    LOG.info(
+        "sales cleaning: %d raw lines, %d clean rows, %d removed",
+        result.raw_count,
+        result.clean_count,
+        result.removed_count,
+    )
+    return result
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
