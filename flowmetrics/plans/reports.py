@@ -33,38 +33,29 @@ def purchase_report(records: DataFrame, city: str | None = None, latest_n: int =
 def trip_headline(records: DataFrame) -> DataFrame:
     """One row: ``total_trips``, ``total_fare``, ``top_location`` and ``peak_hour``.
 
-    Valid trips are aggregated once per (location, hour); the per-location and
-    per-hour tables derived from that small aggregate are stacked and reduced
-    to one row with conditional aggregates, so no join is needed.
+    Valid trips are aggregated once per (location, hour). Grouping sets then
+    give per-location and per-hour totals of that small table in one pass,
+    and a final single-row aggregate picks the totals, the location with the
+    largest fare and the busiest hour (ties to the smallest key). The input is
+    read once, and no join is needed.
     """
     fine = (
         trips.valid_trips(records)
         .groupBy("location", utc_hour(F.col("timestamp")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum("fare"), F.lit(0)).alias("fare"))
     )
-    per_location = fine.groupBy("location").agg(
-        F.sum("trips").alias("trips"), F.sum("fare").alias("fare")
+    sets = fine.groupingSets([["location"], ["hour"]], "location", "hour").agg(
+        F.grouping("hour").alias("per_location"),
+        F.sum("trips").alias("trips"),
+        F.sum("fare").alias("fare"),
     )
-    per_hour = fine.groupBy("hour").agg(F.sum("trips").alias("trips"))
-    stacked = per_location.select(
-        F.lit("location").alias("kind"), "location", F.lit(None).cast("int").alias("hour"), "trips", "fare"
-    ).unionByName(
-        per_hour.select(
-            F.lit("hour").alias("kind"),
-            F.lit(None).cast("string").alias("location"),
-            "hour",
-            "trips",
-            F.lit(None).cast("bigint").alias("fare"),
-        )
-    )
-    is_location: Column = F.col("kind") == "location"
-    is_hour: Column = F.col("kind") == "hour"
+    is_location: Column = F.col("per_location") == 1
     top_rank = F.when(
         is_location & F.col("location").isNotNull(),
         F.struct((-F.col("fare")).alias("neg_fare"), F.col("location")),
     )
-    peak_rank = F.when(is_hour, F.struct((-F.col("trips")).alias("neg_trips"), F.col("hour")))
-    return stacked.agg(
+    peak_rank = F.when(~is_location, F.struct((-F.col("trips")).alias("neg_trips"), F.col("hour")))
+    return sets.agg(
         F.coalesce(F.sum(F.when(is_location, F.col("trips"))), F.lit(0)).cast("bigint").alias("total_trips"),
         F.coalesce(F.sum(F.when(is_location, F.col("fare"))), F.lit(0)).cast("bigint").alias("total_fare"),
         F.coalesce(F.min_by("location", top_rank), F.lit("-")).alias("top_location"),
