@@ -103,6 +103,25 @@ TRIP_PEAK_HOUR = LiveMetric(
     schema=_schema("hour INT, trips BIGINT"),
 )
 
+def running_totals(keys: Sequence[str], value: str, schema: T.StructType) -> LiveMetric:
+    """Live per-key totals of one column: ``rows``, ``values`` (non-null), ``total`` and ``maximum``.
+
+    The general form of the dashboard breakdowns: any grouping of records
+    whose state is additive. A null key is kept as its own group; filter it
+    out downstream where a breakdown should leave it out.
+    """
+    return LiveMetric(
+        state=lambda records: records.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(value).alias("values"),
+            F.sum(value).alias("total"),
+            F.max(value).alias("maximum"),
+        ),
+        finalize=lambda state: state,
+        schema=schema,
+    )
+
+
 def windowed_metric(
     width: str,
     aggs: Callable[[], Mapping[str, Column]],

@@ -5,7 +5,7 @@ import json
 import os
 
 from flowmetrics.operators import trips
-from flowmetrics.schemas import TRIP_SCHEMA
+from flowmetrics.schemas import TRIP_SCHEMA, flat_schema
 from flowmetrics.sources import read_snapshot, trip_records_from_files
 from flowmetrics.streaming import ingest_purchases, ingest_trips, trip_stream
 from flowmetrics.streaming import live
@@ -125,3 +125,15 @@ def test_watermark_drops_rows_after_their_minute_closed(spark, tmp_path):
     assert counts[dt.datetime(2024, 3, 1, 8, 0)] == 1
     dropped = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
     assert dropped == 1
+
+
+def test_running_totals_equal_the_batch_aggregate(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    fares = [100, None, 300, 400, 500]
+    for i, fare in enumerate(fares):
+        land(landing, f"{i}.json", trip_body(i, fare), i)
+    schema = flat_schema("location STRING, rows BIGINT, values BIGINT, total BIGINT, maximum INT")
+    metric = live.running_totals(["location"], "fare", schema)
+    drain(live.start_live(metric, trip_stream(spark, landing, max_files=2), out, str(tmp_path / "ckpt"), trigger=DRAIN))
+    got = {r.location: tuple(r)[1:] for r in live.read_live(spark, metric, out).collect()}
+    assert got == {"L0": (2, 2, 500, 400), "L1": (2, 1, 500, 500), "L2": (1, 1, 300, 300)}
