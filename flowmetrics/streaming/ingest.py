@@ -23,10 +23,11 @@ PURCHASE_TRIGGER = {"processingTime": "5 seconds"}
 def read_landing_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Lines of files as they land under ``landing`` (a folder or glob), oldest file first.
 
+    Files in subfolders (e.g. one folder per landing day) are included.
     ``max_files`` caps the number of new files admitted per micro-batch; by
     default every file that has landed is admitted, so a backlog never grows.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files is not None:
         if max_files < 1:
             raise ValueError("max_files must be at least 1")

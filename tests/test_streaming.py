@@ -137,3 +137,12 @@ def test_running_totals_equal_the_batch_aggregate(spark, tmp_path):
     drain(live.start_live(metric, trip_stream(spark, landing, max_files=2), out, str(tmp_path / "ckpt"), trigger=DRAIN))
     got = {r.location: tuple(r)[1:] for r in live.read_live(spark, metric, out).collect()}
     assert got == {"L0": (2, 2, 500, 400), "L1": (2, 1, 500, 500), "L2": (1, 1, 300, 300)}
+
+
+def test_ingest_reads_files_in_day_folders(spark, tmp_path):
+    landing = tmp_path / "landing"
+    land(str(landing / "2024-03-01"), "a.json", trip_body(1, 100), 0)
+    land(str(landing / "2024-03-02"), "b.json", trip_body(2, 200), 1)
+    sink = str(tmp_path / "sink")
+    drain(ingest_trips(spark, str(landing), sink, str(tmp_path / "ckpt"), trigger=DRAIN))
+    assert sorted(r.fare for r in read_snapshot(spark, sink, TRIP_SCHEMA).collect()) == [100, 200]
