@@ -41,12 +41,32 @@ def with_event_time(df: DataFrame, col: str = "timestamp") -> DataFrame:
     return df.withColumn(col, event_time(F.col(col)))
 
 
+def _parse_schema(json_schema: T.StructType) -> T.StructType:
+    """The declared schema with text fields read as VARIANT.
+
+    Spark's JSON reader would turn a number or an object in a text field into
+    its JSON text; reading the field as a variant keeps the JSON type, so
+    only a JSON string becomes text.
+    """
+    return T.StructType(
+        [
+            T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f
+            for f in json_schema.fields
+        ]
+    )
+
+
+def _field(name: str, dtype: T.DataType) -> Column:
+    value = F.col(name)
+    if isinstance(dtype, T.StringType):
+        value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if name == "timestamp":
+        value = event_time(value)
+    return value.alias(name)
+
+
 def _typed_records(parsed: DataFrame, json_schema: T.StructType) -> DataFrame:
-    fields = [
-        (event_time(F.col(f.name)) if f.name == "timestamp" else F.col(f.name)).alias(f.name)
-        for f in json_schema.fields
-    ]
-    return parsed.select(*fields)
+    return parsed.select(*[_field(f.name, f.dataType) for f in json_schema.fields])
 
 
 def _parse_lines(lines: DataFrame, json_schema: T.StructType, line_col: str) -> DataFrame:
@@ -54,7 +74,7 @@ def _parse_lines(lines: DataFrame, json_schema: T.StructType, line_col: str) ->
     # filter on a parsed field cannot be pushed below the generator, so the
     # optimizer never copies the JSON parse into the filter condition.
     parsed = lines.filter(F.length(line_col) > 0).select(
-        F.inline(F.array(F.from_json(F.col(line_col), json_schema, {"mode": "PERMISSIVE"})))
+        F.inline(F.array(F.from_json(F.col(line_col), _parse_schema(json_schema), {"mode": "PERMISSIVE"})))
     )
     return _typed_records(parsed, json_schema)
 
@@ -62,7 +82,7 @@ def _parse_lines(lines: DataFrame, json_schema: T.StructType, line_col: str) ->
 def _parse_files(files: DataFrame, json_schema: T.StructType, body_col: str) -> DataFrame:
     records = F.transform(
         _non_empty_lines(F.col(body_col)),
-        lambda line: F.from_json(line, json_schema, {"mode": "PERMISSIVE"}),
+        lambda line: F.from_json(line, _parse_schema(json_schema), {"mode": "PERMISSIVE"}),
     )
     return _typed_records(files.select(F.inline(records)), json_schema)
 

@@ -42,6 +42,12 @@ def test_event_time_ignores_session_zone(spark):
     assert rows[0].s == int(dt.datetime(2024, 3, 1, 23, 30, tzinfo=UTC).timestamp())
 
 
+def test_text_fields_take_only_json_strings(spark):
+    bodies = ['{"trip_id": 17, "vehicle_type": ["Car"], "location": {"x": 1}, "fare": 5, "timestamp": "2024-03-01 10:00:00"}']
+    row = trip_records_from_files(files(spark, bodies)).collect()[0]
+    assert (row.trip_id, row.vehicle_type, row.location, row.fare) == (None, None, None, 5)
+
+
 def test_trip_fare_must_be_whole_json_number(spark):
     bodies = [
         '{"trip_id": "TRIP-0001", "fare": 1.5, "distance": "4.2", "timestamp": "2024-03-01 10:00:00"}',
