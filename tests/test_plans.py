@@ -37,3 +37,8 @@ def test_reports_run_without_python_evaluation(spark, tables_dir):
         plan = plan_text(getattr(landed_tables, name)(spark, tables_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_small_landed_file_tables_are_spread_before_parsing(spark, tables_dir):
+    plan = plan_text(landed_tables.trip_records(spark, tables_dir))
+    assert "RoundRobinPartitioning" in plan
