@@ -6,7 +6,7 @@ and its companions, and returns one row per document or page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmetrics.llm import quality_rules
+from flowmetrics.llm import quality_rules, source_mix
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     rules = quality_rules.learn_rules(docs, _table(spark, folder, "labels"))
     return quality_rules.judged(docs, rules)
+
+
+def document_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return source_mix.mixed_words(_table(spark, folder, "documents"))
