@@ -6,7 +6,7 @@ and its companions, and returns one row per document or page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmetrics.llm import quality_rules, source_mix
+from flowmetrics.llm import quality_rules, simhash, source_mix
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +23,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return source_mix.mixed_words(_table(spark, folder, "documents"))
+
+
+def document_near_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_groups(_table(spark, folder, "documents"))
