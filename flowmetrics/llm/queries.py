@@ -6,7 +6,7 @@ and its companions, and returns one row per document or page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmetrics.llm import quality_rules, simhash, source_mix
+from flowmetrics.llm import quality_rules, sentence_pieces, simhash, source_mix, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,13 @@ def document_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_groups(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, each decoded again and compared."""
+    return sentence_pieces.encoded(_table(spark, folder, "documents"), sentence_pieces.read_model())
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words and greedy longest-match tokens of every document."""
+    return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.read_vocabulary())
