@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.word_cache import WordCache
 
 SPACE = "▁"  # how pieces write a space
+LONG = 100  # characters from which a word is searched as a stream and not remembered by its beginnings
 _GROUP = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -49,9 +50,10 @@ class PieceModel:
         self.longest = max(map(len, self.pieces))
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces) or not source.is_byte(self.bytes[0]):
             raise ValueError("the model's pieces span words or lines, or it has no byte pieces")
+        # Every ending of a piece, and whether it is a piece itself.
+        self._tails = {p[i:]: p[i:] in self.pieces for p in self.pieces for i in range(len(p))}
         self._fits: dict[tuple[str, str], bool] = {}
-        self.after_space = WordCache(lambda word: self.search(SPACE + word))
-        self.at_line_start = WordCache(self.search)
+        self._known = WordCache(self._word)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first, until no two form a piece."""
@@ -71,20 +73,51 @@ class PieceModel:
             self._fits[key] = self._merged(left + right) == [left, right]
         return self._fits[key]
 
+    def _extend(self, ends: list[str], text: str) -> list[str]:
+        """``ends`` has the last piece of the best segmentation up to each position of ``text``; add the rest."""
+        tails = self._tails
+        for end in range(len(ends), len(text) + 1):
+            start, found = end - 1, []
+            while start >= 0 and (is_piece := tails.get(text[start:end])) is not None:
+                if is_piece:
+                    found.append(start)
+                start -= 1
+            for start in reversed(found):
+                if not (last := ends[start]) or self._neighbours(last, text[start:end]):
+                    ends.append(text[start:end])
+                    break
+            else:
+                ends.append(text[end - 1])  # no piece holds this character
+        return ends
+
+    def _word(self, text: str) -> tuple[str, tuple[int, ...]]:
+        """(last piece, ids) of a word, by the same step from its beginnings, which many words share."""
+        if len(text) > LONG or not text:
+            return "", tuple(self.search(text))
+        tails, start, found = self._tails, len(text) - 1, []
+        while start >= 0 and (is_piece := tails.get(text[start:])) is not None:
+            if is_piece:
+                found.append(start)
+            start -= 1
+        for start in reversed(found):
+            piece = text[start:]
+            if not start:
+                return piece, (self.pieces[piece],)
+            last, ids = self._known[text[:start]]
+            if self._neighbours(last, piece):
+                return piece, (*ids, self.pieces[piece])
+        before = self._known[text[:-1]][1] if len(text) > 1 else ()
+        return text[-1], (*before, *self._path(["", text[-1]]))
+
     def search(self, text: str) -> list[int]:
         """Ids of a text in which spaces are already written as pieces do."""
+        ends = [""]
         done: list[int] = []
-        ends: list[str] = [""]  # the last piece of the best segmentation up to each kept position
-        first, pieces, longest = 0, self.pieces, self.longest
-        for end in range(1, len(text) + 1):
-            for start in range(max(first, end - longest), end):
-                piece = text[start:end]
-                if piece in pieces and (not (last := ends[start - first]) or self._neighbours(last, piece)):
-                    break
-            else:
-                piece = text[end - 1]  # no piece holds this character
-            ends.append(piece)
-            if len(ends) > 8 * longest:
+        first = at = 0
+        while at < len(text):
+            at = min(len(text), at + 8 * self.longest)
+            self._extend(ends, text[first:at])
+            if at < len(text):
                 boundary = self._boundary(ends)
                 done += self._path(ends[: boundary + 1])
                 ends, first = ends[boundary:], first + boundary
@@ -113,20 +146,17 @@ class PieceModel:
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text. Groups of a space and a word are searched once and remembered."""
+        """Ids of a whole text. No piece spans two words, so the paths meet before each space."""
         if not text:
             return np.zeros(0, dtype=np.int32)
-        found: list[list[int]] = []
-        for number, line in enumerate(text.replace(SPACE, " ").split("\n")):
+        known, found = self._known, []
+        for number, line in enumerate((" " + text).replace(SPACE, " ").split("\n")):
             if number:
-                found.append([self.bytes[10]])
-            words = line.split(" ")
-            if "" in words or len(line) > 100 * len(words):  # runs of spaces, or very long words
-                marked = (SPACE if not number else "") + line.replace(" ", SPACE)
-                found += map(self.search, _GROUP.findall(marked))
-            else:
-                found.append((self.at_line_start if number else self.after_space)[words[0]])
-                found += map(self.after_space.__getitem__, words[1:])
+                found.append((self.bytes[10],))
+            if "  " in line:
+                found += map(self.search, _GROUP.findall(line.replace(" ", SPACE)))
+            else:  # each word with the space before it
+                found += [known[word][1] for word in line.replace(" ", f" {SPACE}").split(" ")]
         return np.fromiter(chain.from_iterable(found), dtype=np.int32)
 
     def decode(self, ids) -> str:

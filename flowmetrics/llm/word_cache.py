@@ -6,7 +6,7 @@ from collections.abc import Callable
 class WordCache(dict):
     """``cache[word]`` computes a missing value; a full cache starts anew, so memory stays bounded."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 1_000_000):
         super().__init__()
         self._compute, self._limit = compute, limit
 
