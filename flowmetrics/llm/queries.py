@@ -6,7 +6,15 @@ and its companions, and returns one row per document or page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmetrics.llm import quality_rules, sentence_pieces, simhash, source_mix, token_counts
+from flowmetrics.llm import (
+    fingerprints,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    simhash,
+    source_mix,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +46,14 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of words and greedy longest-match tokens of every document."""
     return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.read_vocabulary())
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a classifier trained on labelled ones."""
+    docs = _table(spark, folder, "documents")
+    return quality_classifier.scored(docs, quality_classifier.train(docs, _table(spark, folder, "labels")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and how near it is to an edited and to another text."""
+    return fingerprints.edit_comparison(_table(spark, folder, "documents"))
