@@ -13,6 +13,7 @@ from flowmetrics.llm import (
     sentence_pieces,
     simhash,
     source_mix,
+    text_scores,
     token_counts,
 )
 
@@ -57,3 +58,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and how near it is to an edited and to another text."""
     return fingerprints.edit_comparison(_table(spark, folder, "documents"))
+
+
+def document_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    return text_scores.text_scores(_table(spark, folder, "documents"))
