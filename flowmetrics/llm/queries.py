@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.llm import (
     fingerprints,
+    page_text,
     quality_classifier,
     quality_rules,
     sentence_pieces,
@@ -63,3 +64,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model learned from four fifths of them."""
     return text_scores.text_scores(_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.page_texts(_table(spark, folder, "pages"))
