@@ -11,6 +11,7 @@ from flowmetrics.llm import (
     page_text,
     quality_classifier,
     quality_rules,
+    repeated_text,
     sentence_pieces,
     simhash,
     source_mix,
@@ -69,3 +70,8 @@ def document_text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in 400-byte strings that occur elsewhere too."""
+    return repeated_text.repeated_bytes(_table(spark, folder, "documents"))
