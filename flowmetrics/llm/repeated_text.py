@@ -27,6 +27,7 @@ from flowmetrics.llm.scratch import saved
 
 PIECE = 100
 FILTER_BITS = 27
+STRETCHES = 2_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.array([xxhash.xxh64_intdigest(bytes([b]), 7) for b in range(256)], dtype=np.uint64)
 
@@ -44,7 +45,7 @@ def rolling_hashes(data: bytes, length: int) -> np.ndarray:
     n = len(data) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << len(data).bit_length())
+    powers, inverse = _powers(1 << max(17, len(data).bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[np.frombuffer(data, np.uint8)] * powers[: len(data)])))
     mixed = (sums[length:] - sums[:n]) * inverse[:n]
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -102,41 +103,21 @@ def _gathered(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
 _DOC = "doc long, copy long"  # a document is known by its id and the hash of its text
 
 
+def _doc_id(value) -> int | None:
+    return None if pd.isna(value) else int(value)
+
+
 def _suffixes(length: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for doc, copy, text in zip(batch["doc"], batch["copy"], batch["text"]):
-                data = text.encode("utf-8", "surrogatepass")
-                place, first, last = (x.tolist() for x in picked_places(data, length))
-                yield pd.DataFrame(
-                    {
-                        "doc": pd.array([None if pd.isna(doc) else int(doc)] * len(place), "Int64"),
-                        "copy": np.full(len(place), copy),
-                        "lead": [_hash(data[p : p + PIECE]) for p in place],
-                        "whole": [_hash(data[a : b + length]) for a, b in zip(first, last)],
-                        "first": first,
-                        "last": last,
-                    }
-                )
-
-    return _packed(cut)
-
-
-def _packed(cut, rows: int = 20_000):
-    """Join small frames, so that each batch to Spark has many rows."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in cut(batches):
-            held.append(frame)
-            size += len(frame)
-            if size >= rows:
-                yield pd.concat(held, ignore_index=True)
-                held, size = [], 0
-        if size:
-            yield pd.concat(held, ignore_index=True)
-
-    return run
+                data, doc = text.encode("utf-8", "surrogatepass"), _doc_id(doc)
+                for p, a, b in zip(*(x.tolist() for x in picked_places(data, length))):
+                    found.append((doc, copy, _hash(data[p : p + PIECE]), _hash(data[a : b + length]), a, b))
+            yield pd.DataFrame(found, columns=["doc", "copy", "lead", "whole", "first", "last"]).astype({"doc": "Int64"})
+
+    return cut
 
 
 def _compare_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +153,7 @@ def _places_filter(places: DataFrame) -> np.ndarray:
         bits = np.zeros(1 << FILTER_BITS, dtype=bool)
         for b in batches:
             for doc, copy, first in zip(b["doc"], b["copy"], b["first"]):
-                bits[list(_place_bits(None if pd.isna(doc) else int(doc), copy, first))] = True
+                bits[list(_place_bits(_doc_id(doc), copy, first))] = True
         yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
 
     parts = places.mapInPandas(fill, "bits binary").rdd.map(lambda r: np.frombuffer(r["bits"], np.uint8))
@@ -187,19 +168,17 @@ def _stretches(length: int, wanted):
         for batch in batches:
             found = []
             for doc, copy, text in zip(batch["doc"], batch["copy"], batch["text"]):
-                doc = None if pd.isna(doc) else int(doc)
-                data = text.encode("utf-8", "surrogatepass")
+                data, doc = text.encode("utf-8", "surrogatepass"), _doc_id(doc)
                 for p, a, b in zip(*(x.tolist() for x in picked_places(data, length))):
                     if all(bits[i >> 3] >> (7 - (i & 7)) & 1 for i in _place_bits(doc, copy, a)):
                         found.append((doc, copy, _hash(data[p : p + PIECE]), a, data[a : b + length]))
-            if found:
-                yield pd.DataFrame(found, columns=["doc", "copy", "lead", "first", "stretch"]).astype({"doc": "Int64"})
+            yield pd.DataFrame(found, columns=["doc", "copy", "lead", "first", "stretch"]).astype({"doc": "Int64"})
 
-    return _packed(cut)
+    return cut
 
 
 def _compare_windows(length: int):
-    """Find repeated windows among stretches with the same leading piece.
+    """Find repeated windows among stretches; equal ones share their leading piece, and so their task.
 
     Windows of the first and last piece of a task's range may repeat in the next
     task as well; one of each is passed on with its hash.
@@ -211,28 +190,36 @@ def _compare_windows(length: int):
             return
         rows = rows.iloc[multikey_order(rows[["lead", "first"]].to_numpy(np.int64).T)]
         lead = rows["lead"].to_numpy()
+        edge = (lead == lead[0]) | (lead == lead[-1])
         starts = np.flatnonzero(_starts(lead))
-        for start, end in zip(starts, np.append(starts[1:], len(rows))):
-            own = rows.iloc[start:end]
-            at_end = lead[start] in (lead[0], lead[-1])
-            if len(own) < 2 and not at_end:
-                continue
-            hashes = [rolling_hashes(s, length) for s in own["stretch"]]
-            row = np.repeat(np.arange(len(own)), [len(h) for h in hashes])
-            place = np.concatenate([np.arange(len(h)) for h in hashes]) + own["first"].to_numpy()[row]
-            kept, index, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-            repeats = times[index] > 1
-            one = np.zeros(len(kept), np.int64)
-            one[index] = np.arange(len(index))
-            shared = np.zeros(len(index), dtype=bool)
-            shared[one] = at_end
-            out = repeats | shared
-            docs = own[["doc", "copy"]].iloc[row[out]].reset_index(drop=True)
-            passed = pd.array(kept[index[out]].view(np.int64), "Int64")
-            passed[~shared[out]] = pd.NA
-            yield docs.assign(place=place[out], repeats=repeats[out], hash=passed)
-
-    return _packed(compare)
+        # Whole pieces at a time, so that memory holds the windows of some thousand stretches.
+        cuts = [0, *starts[1:][np.diff(starts // STRETCHES) > 0].tolist(), len(rows)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield _repeated(rows.iloc[start:end], edge[start:end], length)
+
+    return compare
+
+
+def _repeated(rows: pd.DataFrame, edge: np.ndarray, length: int) -> pd.DataFrame:
+    hashes = [rolling_hashes(s, length) for s in rows["stretch"]]
+    row = np.repeat(np.arange(len(rows)), [len(h) for h in hashes])
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes, kind="stable")
+    new = _starts(hashes[order])
+    repeats = np.zeros(len(row), dtype=bool)
+    repeats[order] = ~new | np.append(~new[1:], False)
+    own = _starts(row)
+    place = np.arange(len(row)) - np.flatnonzero(own)[row] + rows["first"].to_numpy()[row]
+    # Runs of repeated windows in one stretch, then the windows to pass on.
+    begin = np.flatnonzero(repeats & (own | ~np.append(False, repeats[:-1])))
+    end = np.flatnonzero(repeats & np.append(own[1:] | ~repeats[1:], True))
+    passed = order[new]
+    passed = passed[edge[row[passed]]]
+    first, last = np.concatenate((begin, passed)), np.concatenate((end, passed))
+    hash_ = pd.array(hashes[first].view(np.int64), "Int64")
+    hash_[: len(begin)] = pd.NA
+    out = rows[["doc", "copy"]].iloc[row[first]].reset_index(drop=True)
+    return out.assign(first=place[first], last=place[last], repeats=repeats[first], hash=hash_)
 
 
 def _text_hash(text: Column) -> Column:
@@ -247,7 +234,10 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     read = docs.select(F.col("doc_id").alias("doc"), _text_hash(docs["text"]).alias("copy"), "text").where(
         F.octet_length("text") >= length
     )
-    suffixes = read.mapInPandas(_suffixes(length), f"{_DOC}, lead long, whole long, first int, last int")
+    # Both tables are written before they are sorted: sampling the splitters would else cut the texts twice.
+    suffixes = saved(
+        read.mapInPandas(_suffixes(length), f"{_DOC}, lead long, whole long, first int, last int"), "suffixes"
+    )
     marked = saved(
         suffixes.repartitionByRange("lead", "whole", "doc", "first").mapInPandas(
             _compare_suffixes, f"{_DOC}, lead long, first int, last int, repeats boolean, look boolean"
@@ -255,10 +245,12 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
         "marked-suffixes",
     )
     wanted = docs.sparkSession.sparkContext.broadcast(_places_filter(marked.where("look")))  # of a fixed size
-    stretches = read.mapInPandas(_stretches(length, wanted), f"{_DOC}, lead long, first int, stretch binary")
+    stretches = saved(
+        read.mapInPandas(_stretches(length, wanted), f"{_DOC}, lead long, first int, stretch binary"), "stretches"
+    )
     windows = saved(
         stretches.repartitionByRange("lead", "doc", "first").mapInPandas(
-            _compare_windows(length), f"{_DOC}, place int, repeats boolean, hash long"
+            _compare_windows(length), f"{_DOC}, first int, last int, repeats boolean, hash long"
         ),
         "compared-windows",
     )
@@ -266,9 +258,9 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     passed = windows.where("hash is not null")
     twice = passed.groupBy("hash").count().where("count > 1").select("hash")
     across = passed.where("not repeats").join(twice, "hash", "left_semi")
-    single = windows.where("repeats").unionByName(across).select("doc", "copy", F.col("place").alias("first"), F.col("place").alias("last"))
-    found = marked.where("repeats").select("doc", "copy", "first", "last").unionByName(single)
-    return found.groupBy("doc", "copy").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+    found = [df.select("doc", "copy", "first", "last") for df in (marked.where("repeats"), windows.where("repeats"), across)]
+    spans = found[0].union(found[1]).union(found[2])
+    return spans.groupBy("doc", "copy").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 
 
 def _kept(text: str | None, windows, length: int) -> tuple[bytes, int, int]:
