@@ -16,7 +16,7 @@ import json
 from flowmetrics.plans import reports, sales_jobs
 from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA
 from flowmetrics.session import build_session
-from flowmetrics.sources import read_snapshot, write_table
+from flowmetrics.sources import read_snapshot
 from flowmetrics.streaming import ingest_purchases, ingest_trips, live, purchase_stream, trip_stream
 
 LIVE_METRICS = {
@@ -99,8 +99,7 @@ def main(argv: list[str] | None = None) -> None:
             outputs = reports.purchase_report(read_snapshot(spark, args.sink, PURCHASE_SCHEMA), args.city)
         else:
             outputs = reports.trip_report(read_snapshot(spark, args.sink, TRIP_SCHEMA))
-        for name, df in outputs.items():
-            write_table(df, f"{args.out}/{name}")
+        reports.write_report(outputs, args.out)
 
 
 if __name__ == "__main__":

@@ -3,7 +3,7 @@
 Groups compare keys by exact text and a null key is a group of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,26 +46,18 @@ def top_products(clean: DataFrame, n: int) -> DataFrame:
     )
 
 
-def kpi_long_form(clean: DataFrame, top_n: int = 10) -> DataFrame:
-    """The four serving KPI tables stacked as ``(kpi, key, value)`` rows."""
-    total = total_revenue(clean).select(
-        F.lit("total_revenue").alias("kpi"),
-        F.lit(None).cast("string").alias("key"),
-        F.col("total_revenue").cast("double").alias("value"),
-    )
-    top = top_products(clean, top_n).select(
-        F.lit("top_products").alias("kpi"),
-        F.col("product").alias("key"),
-        F.col("total_quantity").cast("double").alias("value"),
-    )
-    category = category_revenue(clean).select(
-        F.lit("category_revenue").alias("kpi"),
-        F.col("category").alias("key"),
-        F.col("total_revenue").cast("double").alias("value"),
+def monthly_growth(clean: DataFrame) -> DataFrame:
+    """Revenue per category and calendar month, beside that of the month before.
+
+    ``previous_revenue`` and ``ratio`` are null if the category sold nothing in
+    the month directly before. A null category is a group of its own.
+    """
+    months = clean.groupBy(F.trunc("transaction_date", "month").alias("month"), "category").agg(
+        F.sum("total_amount").alias("revenue")
     )
-    customers = avg_transaction(clean).select(
-        F.lit("avg_transaction").alias("kpi"),
-        F.col("customer_id").alias("key"),
-        F.col("avg_transaction_value").cast("double").alias("value"),
+    # One row per month and category, so a category's window is a few hundred rows at most.
+    by_month = Window.partitionBy("category").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return months.withColumn("previous_revenue", F.when(follows, F.lag("revenue").over(by_month))).withColumn(
+        "ratio", F.try_divide("revenue", "previous_revenue")
     )
-    return total.unionByName(top).unionByName(category).unionByName(customers)

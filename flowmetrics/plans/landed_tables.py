@@ -19,20 +19,8 @@ TRIP_FILES = "trip_files.parquet"
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """A table of landed files, spread over the cluster before parsing.
-
-    JSON parsing is the expensive step, and a Parquet row group is read by
-    one task. A table stored in fewer files than the cluster has cores may
-    therefore leave most cores idle (byte-range splits of a one-row-group
-    file are empty), so its rows are spread round-robin first. Large tables
-    are stored in many files and scan in many partitions already; they are
-    left as they are, so no shuffle is added where it would cost.
-    """
-    files = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        files = files.repartition(cores)
-    return files
+    """A table of landed files, parsed where it is read: raw bodies are never shuffled."""
+    return spark.read.parquet(path)
 
 
 def purchase_records(spark: SparkSession, tables_dir: str) -> DataFrame:

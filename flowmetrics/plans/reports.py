@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions import utc_hour
 from flowmetrics.operators import purchases, trips
+from flowmetrics.sources import write_table
 
 
 def purchase_report(records: DataFrame, city: str | None = None, latest_n: int = 20) -> dict[str, DataFrame]:
@@ -30,6 +31,39 @@ def purchase_report(records: DataFrame, city: str | None = None, latest_n: int =
     }
 
 
+def purchase_city_panels(records: DataFrame, city: str) -> DataFrame:
+    """All panels of :func:`purchase_report` for one city in one table ``(panel, item, event_time, value)``."""
+    outputs = purchase_report(records, city)
+    no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def panel(name: str, df: DataFrame, item: Column = no_text, at: Column = no_time, value: Column | None = None) -> DataFrame:
+        number = (F.lit(None) if value is None else value).cast("double")
+        return df.select(F.lit(name).alias("panel"), item.alias("item"), at.alias("event_time"), number.alias("value"))
+
+    kpis = outputs["kpis"]
+    pairs = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in kpis.columns])
+    per_city, trend = outputs["revenue_per_city"], outputs["revenue_trend"]
+    panels = [
+        panel("kpis", kpis.select(F.inline(pairs)), F.col("item"), value=F.col("value")),
+        panel("cities", outputs["cities"], F.col("city")),
+        panel("products", outputs["revenue_per_product"], F.col("product"), value=F.col("revenue")),
+        panel("city_revenue", per_city, F.col("city"), value=F.col("revenue")),
+        panel("city_share", per_city, F.col("city"), value=F.col("share")),
+        panel("trend", trend, at=F.col("window_start"), value=F.col("revenue")),
+        panel("latest", outputs["latest"], F.col("product"), F.col("timestamp"), F.col("price")),
+    ]
+    result = panels[0]
+    for other in panels[1:]:
+        result = result.unionByName(other)
+    return result
+
+
+def write_report(outputs: dict[str, DataFrame], out_dir: str) -> None:
+    """Write every output of a report as a table of its own under ``out_dir``."""
+    for name, df in outputs.items():
+        write_table(df, f"{out_dir}/{name}")
+
+
 def trip_headline(records: DataFrame) -> DataFrame:
     """One row: ``total_trips``, ``total_fare``, ``top_location`` and ``peak_hour``.
 

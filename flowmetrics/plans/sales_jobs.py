@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.operators import cleaning, sales
-from flowmetrics.schemas import SALES_CLEAN_SCHEMA, SALES_COLUMNS
-from flowmetrics.sources import read_category, read_sales_csv, read_table, write_csv, write_table
+from flowmetrics.schemas import SALES_CLEAN_SCHEMA, SALES_COLUMNS, flat_schema
+from flowmetrics.sources import read_category, read_csv, read_sales_csv, read_table, write_csv, write_table
 
 LOG = logging.getLogger(__name__)
 
@@ -111,10 +111,18 @@ def read_clean(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SERVING_SCHEMAS = {
+    "total_revenue": "total_revenue double",
+    "top_products": "product string, total_quantity bigint",
+    "category_revenue": "category string, category_revenue double",
+    "avg_transaction": "customer_id string, avg_transaction_value double",
+}
+
+
 def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Publish the four serving KPI tables as CSV with headers, replacing old output.
 
-    Returns the published values in long form ``(kpi, key, value)``.
+    Returns the published values in long form ``(kpi, key, value)``, read back from those files.
     """
     layout = SalesLayout(root)
     clean = read_clean(spark, root)
@@ -125,7 +133,23 @@ def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
         layout.serving("category_revenue"),
     )
     write_csv(sales.avg_transaction(clean), layout.serving("avg_transaction"))
-    return sales.kpi_long_form(clean, SERVING_TOP_N)
+    published = None
+    for name in SERVING_SCHEMAS:
+        table = read_serving(spark, root, name)
+        key = F.lit(None) if len(table.columns) == 1 else F.col(table.columns[0])
+        rows = table.select(
+            F.lit(name).alias("kpi"), key.cast("string").alias("key"), F.col(table.columns[-1]).cast("double").alias("value")
+        )
+        published = rows if published is None else published.unionByName(rows)
+    return published
+
+
+def read_serving(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published KPI table, from its CSV files; rankings come back largest first."""
+    table = read_csv(spark, SalesLayout(root).serving(name), flat_schema(SERVING_SCHEMAS[name]))
+    if name in ("top_products", "category_revenue"):
+        return table.orderBy(F.col(table.columns[1]).desc(), F.col(table.columns[0]).asc_nulls_first())
+    return table
 
 
 def category_chart_data(spark: SparkSession, root: str) -> DataFrame:

@@ -56,35 +56,47 @@ def _parse_schema(json_schema: T.StructType) -> T.StructType:
     )
 
 
-def _field(name: str, dtype: T.DataType) -> Column:
-    value = F.col(name)
-    if isinstance(dtype, T.StringType):
-        value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-    if name == "timestamp":
-        value = event_time(value)
-    return value.alias(name)
+# A number is written as JSON writes it: no "NaN", no "Infinity", no single quotes.
+_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def _records(lines: Column, json_schema: T.StructType) -> Column:
+    """An array of typed records from an array of lines, each step computed once per record."""
+
+    def parse(line: Column) -> Column:
+        # As the only element of an array, a line with trailing text or a second object is no valid JSON.
+        alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+        return F.when(alone, F.from_json(line, _parse_schema(json_schema), _STRICT))
+
+    def as_text(record: Column) -> Column:
+        return F.struct(*[_text_or_value(record[f.name], f.dataType).alias(f.name) for f in json_schema.fields])
 
+    def with_time(record: Column) -> Column:
+        return F.struct(
+            *[(event_time(record[n]) if n == "timestamp" else record[n]).alias(n) for n in json_schema.fieldNames()]
+        )
 
-def _typed_records(parsed: DataFrame, json_schema: T.StructType) -> DataFrame:
-    return parsed.select(*[_field(f.name, f.dataType) for f in json_schema.fields])
+    return F.transform(F.transform(F.transform(lines, parse), as_text), with_time)
+
+
+def _text_or_value(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(dtype, T.DoubleType):
+        # The reader turns the strings "NaN" and "Infinity" into numbers all the same.
+        return F.when(F.abs(value) < float("inf"), value)
+    return value
 
 
 def _parse_lines(lines: DataFrame, json_schema: T.StructType, line_col: str) -> DataFrame:
     # Parsing inside a generator keeps each line parsed exactly once: a later
     # filter on a parsed field cannot be pushed below the generator, so the
     # optimizer never copies the JSON parse into the filter condition.
-    parsed = lines.filter(F.length(line_col) > 0).select(
-        F.inline(F.array(F.from_json(F.col(line_col), _parse_schema(json_schema), {"mode": "PERMISSIVE"})))
-    )
-    return _typed_records(parsed, json_schema)
+    return lines.filter(F.length(line_col) > 0).select(F.inline(_records(F.array(line_col), json_schema)))
 
 
 def _parse_files(files: DataFrame, json_schema: T.StructType, body_col: str) -> DataFrame:
-    records = F.transform(
-        _non_empty_lines(F.col(body_col)),
-        lambda line: F.from_json(line, _parse_schema(json_schema), {"mode": "PERMISSIVE"}),
-    )
-    return _typed_records(files.select(F.inline(records)), json_schema)
+    return files.select(F.inline(_records(_non_empty_lines(F.col(body_col)), json_schema)))
 
 
 def parse_purchase_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:

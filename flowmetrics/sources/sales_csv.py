@@ -7,10 +7,18 @@ convert to its declared type becomes null, e.g. quantity ``2.0`` or price
 ``USD 49.90``. Text cells are kept byte for byte, white space included.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmetrics.schemas import SALES_RAW_SCHEMA
 
+# How numbers are written. Spark's own conversion also takes 1e3, +3, 1.5d and Infinity.
+_NUMBER_TEXT = {
+    "double": r"^(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)\z",
+    "integer": r"^-?[0-9]+\z",
+}
+
 # RFC 4180 quoting: a quote inside a quoted cell is written twice.
 _CSV_OPTIONS = {
     "header": "true",
@@ -29,12 +37,16 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     repeated inside the data is an ordinary row (its numeric cells are null).
     Files are split across tasks, so the scan parallelises with the export.
     """
-    return (
-        spark.read.schema(SALES_RAW_SCHEMA)
-        .options(**_CSV_OPTIONS)
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in SALES_RAW_SCHEMA.fieldNames()])
+    cells = spark.read.schema(as_text).options(**_CSV_OPTIONS).option("enforceSchema", "true").csv(path)
+    return cells.select(*[_typed(f).alias(f.name) for f in SALES_RAW_SCHEMA.fields])
+
+
+def _typed(field: T.StructField) -> Column:
+    cell = F.col(field.name)
+    if field.dataType.typeName() in _NUMBER_TEXT:
+        return F.when(cell.rlike(_NUMBER_TEXT[field.dataType.typeName()]), cell.try_cast(field.dataType))
+    return cell
 
 
 def write_sales_csv(df: DataFrame, path: str) -> None:

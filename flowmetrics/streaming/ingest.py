@@ -18,16 +18,25 @@ from flowmetrics.sources.events import parse_purchase_lines, parse_trip_lines
 
 # Trigger used by the purchase ingest when none is given: one micro-batch per 5 s.
 PURCHASE_TRIGGER = {"processingTime": "5 seconds"}
+# Spark never reads a file that lands with a modification time this much older
+# than the newest file's. A backfill or a copy that keeps modification times
+# may be years old, so by default no file is too old.
+MAX_FILE_AGE = "36500d"
 
 
-def read_landing_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+def read_landing_stream(
+    spark: SparkSession, landing: str, max_files: int | None = None, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
     """Lines of files as they land under ``landing`` (a folder or glob), oldest file first.
 
     Files in subfolders (e.g. one folder per landing day) are included.
     ``max_files`` caps the number of new files admitted per micro-batch; by
     default every file that has landed is admitted, so a backlog never grows.
+    Files more than ``max_file_age`` older than the newest one are left out. The
+    stream remembers the paths of all younger files on the driver; give a
+    shorter age where landing folders are cleared and nothing lands that late.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
     if max_files is not None:
         if max_files < 1:
             raise ValueError("max_files must be at least 1")

@@ -6,6 +6,8 @@ committed is a pointer row ``(batch_id, path, published_at)`` appended to
 one complete result, never a half-written one. A replayed micro-batch (after a
 failure) writes a fresh folder and a newer pointer for the same batch id, so
 publishing is idempotent and nothing is ever deleted or overwritten in place.
+The newest pointer is the one published last, so a metric that starts anew on a
+fresh checkpoint, with batch numbers from 0, replaces the old result at once.
 """
 
 import datetime as dt
@@ -51,7 +53,7 @@ def latest_version_path(spark: SparkSession, out_dir: str, before_batch: int | N
         return None
     if before_batch is not None:
         pointers = pointers.filter(F.col("batch_id") < F.lit(before_batch))
-    newest = pointers.orderBy(F.col("batch_id").desc(), F.col("published_at").desc()).limit(1).collect()
+    newest = pointers.orderBy(F.col("published_at").desc(), F.col("batch_id").desc()).limit(1).collect()
     return newest[0]["path"] if newest else None
 
 

@@ -39,6 +39,6 @@ def test_reports_run_without_python_evaluation(spark, tables_dir):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
 
 
-def test_small_landed_file_tables_are_spread_before_parsing(spark, tables_dir):
+def test_landed_files_are_parsed_without_a_shuffle(spark, tables_dir):
     plan = plan_text(landed_tables.trip_records(spark, tables_dir))
-    assert "RoundRobinPartitioning" in plan
+    assert "Exchange" not in plan
