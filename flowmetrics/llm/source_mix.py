@@ -53,10 +53,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_e
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(earlier), F.lit(0.0))
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))
-    level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(everything)
+    # The first source that stays within its limit once all before it are at theirs.
+    within = F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct("place", "level"))
     return (
-        weighted.withColumn("level", left / weight_left)
-        .withColumn("level", level)
+        weighted.withColumn("place", F.row_number().over(by_ratio))
+        .withColumn("level", left / weight_left)
+        .withColumn("level", F.min(within).over(everything)["level"])
         .select("source", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), "limit")).alias("target"))
     )
 

@@ -23,10 +23,11 @@ def reshared(sizes, weights=(1, 2, 3), most=3):
         fixed |= {s: most * sizes[s] for s in above}
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_targets_equal_repeated_resharing(spark, seed):
-    rng = random.Random(seed)
-    sizes = {f"s{i}": int(10 ** rng.uniform(0, 5)) for i in range(rng.choice([1, 2, 9]))} | {None: 50, "empty": 0}
+@pytest.mark.parametrize("spread", [0, 0.2, 1, 5])
+@pytest.mark.parametrize("sources", [1, 2, 20])
+def test_targets_equal_repeated_resharing(spark, spread, sources):
+    rng = random.Random(sources)
+    sizes = {f"s{i}": int(10 ** rng.uniform(5 - spread, 5)) for i in range(sources)} | {None: 50, "empty": 0}
     rows = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"))
     assert {r["source"]: r["target"] for r in rows.collect()} == pytest.approx(reshared(sizes))
 
