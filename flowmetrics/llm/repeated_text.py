@@ -10,7 +10,7 @@ whatever repeats has its suffixes in the array, at about one in 150 bytes.
    stretch of text matches a neighbour's repeat.
 2. Where only the leading pieces match, a repeated passage may begin or end. The
    text around these places is dealt out and sorted the same way, and compared
-   window by window; tasks exchange what lies at their boundaries.
+   window by window; tasks that share one piece exchange their windows.
 """
 
 import hashlib
@@ -28,6 +28,7 @@ from flowmetrics.llm.scratch import saved
 PIECE = 100
 FILTER_BITS = 27
 STRETCHES = 2_000
+SPLIT = 100_000  # stretches with one leading piece that a task compares; more are dealt to several tasks
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.array([xxhash.xxh64_intdigest(bytes([b]), 7) for b in range(256)], dtype=np.uint64)
 
@@ -180,8 +181,8 @@ def _stretches(length: int, wanted):
 def _compare_windows(length: int):
     """Find repeated windows among stretches; equal ones share their leading piece, and so their task.
 
-    Windows of the first and last piece of a task's range may repeat in the next
-    task as well; one of each is passed on with its hash.
+    Only a piece with very many stretches is dealt to several tasks. Its windows
+    may repeat in another one, so each task passes on one of each with its hash.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,9 +190,8 @@ def _compare_windows(length: int):
         if rows is None:
             return
         rows = rows.iloc[multikey_order(rows[["lead", "first"]].to_numpy(np.int64).T)]
-        lead = rows["lead"].to_numpy()
-        edge = (lead == lead[0]) | (lead == lead[-1])
-        starts = np.flatnonzero(_starts(lead))
+        edge = rows["parts"].to_numpy() > 1
+        starts = np.flatnonzero(_starts(rows["lead"].to_numpy()))
         # Whole pieces at a time, so that memory holds the windows of some thousand stretches.
         cuts = [0, *starts[1:][np.diff(starts // STRETCHES) > 0].tolist(), len(rows)]
         for start, end in zip(cuts, cuts[1:]):
@@ -248,8 +248,14 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     stretches = saved(
         read.mapInPandas(_stretches(length, wanted), f"{_DOC}, lead long, first int, stretch binary"), "stretches"
     )
+    large = stretches.groupBy("lead").count().where(F.col("count") > SPLIT)
+    dealt = (
+        stretches.join(large, "lead", "left")
+        .withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / SPLIT).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("doc", "copy", "first"), F.col("parts")))
+    )
     windows = saved(
-        stretches.repartitionByRange("lead", "doc", "first").mapInPandas(
+        dealt.repartitionByRange("lead", "part").mapInPandas(
             _compare_windows(length), f"{_DOC}, first int, last int, repeats boolean, hash long"
         ),
         "compared-windows",

@@ -43,8 +43,9 @@ def corpus(rng):
     return texts + [near, near, texts[10]]
 
 
-@pytest.mark.parametrize(("seed", "partitions"), [(1, "1"), (2, "4"), (3, "40")])
-def test_removed_bytes_equal_brute_force(spark, documents, seed, partitions):
+@pytest.mark.parametrize(("seed", "partitions", "split"), [(1, "1", 100_000), (2, "4", 3), (3, "40", 2)])
+def test_removed_bytes_equal_brute_force(spark, documents, monkeypatch, seed, partitions, split):
+    monkeypatch.setattr(rt, "SPLIT", split)
     texts = corpus(random.Random(seed))
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
