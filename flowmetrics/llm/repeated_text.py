@@ -151,11 +151,11 @@ def _places_filter(places: DataFrame) -> np.ndarray:
     """A Bloom filter of fixed size over the places to look at; a false hit only costs a comparison."""
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(1 << FILTER_BITS, dtype=bool)
+        bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
         for b in batches:
-            for doc, copy, first in zip(b["doc"], b["copy"], b["first"]):
-                bits[list(_place_bits(_doc_id(doc), copy, first))] = True
-        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+            at = np.array([_place_bits(_doc_id(d), c, f) for d, c, f in zip(b["doc"], b["copy"], b["first"])], np.int64).ravel()
+            np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+        yield pd.DataFrame({"bits": [bits.tobytes()]})
 
     parts = places.mapInPandas(fill, "bits binary").rdd.map(lambda r: np.frombuffer(r["bits"], np.uint8))
     return parts.treeAggregate(np.zeros(1 << FILTER_BITS - 3, np.uint8), np.bitwise_or, np.bitwise_or, depth=3)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.word_cache import WordCache
 
 SPACE = "▁"  # how pieces write a space
+REMEMBERED = 300_000  # words, and pairs of pieces, that a Python worker keeps: about 100 MB each
 LONG = 100  # characters from which a word is searched as a stream and not remembered by its beginnings
 _GROUP = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -53,7 +54,7 @@ class PieceModel:
         # Every ending of a piece, and whether it is a piece itself.
         self._tails = {p[i:]: p[i:] in self.pieces for p in self.pieces for i in range(len(p))}
         self._fits: dict[tuple[str, str], bool] = {}
-        self._known = WordCache(self._word)
+        self._known = WordCache(self._word, REMEMBERED)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first, until no two form a piece."""
@@ -68,7 +69,7 @@ class PieceModel:
     def _neighbours(self, left: str, right: str) -> bool:
         key = (left, right)
         if key not in self._fits:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) >= REMEMBERED:
                 self._fits.clear()
             self._fits[key] = self._merged(left + right) == [left, right]
         return self._fits[key]
