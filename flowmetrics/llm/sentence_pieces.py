@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.word_cache import WordCache
 
 SPACE = "▁"  # how pieces write a space
-REMEMBERED = 300_000  # words, and pairs of pieces, that a Python worker keeps: about 100 MB each
+REMEMBERED = 200_000  # words, and pairs of pieces, that a Python worker keeps: about 70 MB each
 LONG = 100  # characters from which a word is searched as a stream and not remembered by its beginnings
 _GROUP = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -194,6 +194,13 @@ def decode(ids: Column, model: bytes) -> Column:
 
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row of ``docs``: doc_id, ids, n_ids, and whether the ids decode to the text again."""
-    ids = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encode(F.col("text"), model))
-    same = decode(F.col("ids"), model) == F.translate("text", SPACE, " ")
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("round_trip"))
+
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        of = piece_model(model)
+        ids = [of.encode(text) for text in texts]
+        same = [of.decode(row.tolist()) == (text or "").replace(SPACE, " ") for row, text in zip(ids, texts)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
+
+    coded = docs.select("doc_id", code(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.round_trip")

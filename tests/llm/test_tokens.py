@@ -79,3 +79,9 @@ def test_encoded_documents(documents, library):
 def test_empty_tables(documents):
     assert tc.token_counts(documents([]), tc.read_vocabulary()).count() == 0
     assert sp.encoded(documents([]), sp.read_model()).count() == 0
+
+
+def test_columns_encode_and_decode(documents):
+    docs = documents(list(enumerate(ODD))).withColumn("ids", sp.encode(sp.F.col("text"), sp.read_model()))
+    back = docs.select("doc_id", sp.decode(sp.F.col("ids"), sp.read_model()).alias("back")).collect()
+    assert {r["doc_id"]: r["back"] for r in back} == {i: (t or "").replace("▁", " ") for i, t in enumerate(ODD)}
