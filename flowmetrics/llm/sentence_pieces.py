@@ -13,11 +13,13 @@ segmentation of their joint text, so a pair check is all the search compares.
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,12 +197,18 @@ def decode(ids: Column, model: bytes) -> Column:
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row of ``docs``: doc_id, ids, n_ids, and whether the ids decode to the text again."""
 
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def code(texts: pd.Series) -> pd.DataFrame:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = piece_model(model)
-        ids = [of.encode(text) for text in texts]
-        same = [of.decode(row.tolist()) == (text or "").replace(SPACE, " ") for row, text in zip(ids, texts)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": same})
-
-    coded = docs.select("doc_id", code(F.col("text")).alias("coded"))
-    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.round_trip")
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):  # few texts at a time are Python objects
+                part = batch.slice(start, 500)
+                texts = part.column(1).to_pylist()
+                ids = [of.encode(text) for text in texts]
+                sizes = np.array([len(row) for row in ids], np.int32)
+                same = [of.decode(row.tolist()) == (text or "").replace(SPACE, " ") for row, text in zip(ids, texts)]
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate(ids))
+                columns = [part.column(0), lists, pa.array(sizes), pa.array(same)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_ids", "round_trip"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {id_type}, ids array<int>, n_ids int, round_trip boolean")
