@@ -1,8 +1,10 @@
 """A bit-by-bit model of words: several context predictors, mixed by learned weights.
 
 A word is coded as its bytes and a closing space, and each byte as a few binary
-choices, fewer for frequent bytes. For every choice, predictors with contexts of
-one to six earlier bytes look up how often each bit followed. Their log odds are
+choices, fewer for frequent bytes. Every word is given with a first byte that is
+not coded: the kind of text it stands in, such as its language. For every choice,
+predictors with contexts of two to six earlier bytes, most of them with the kind,
+look up how often each bit followed. Their log odds are
 added under weights that depend on how many of the contexts are well known, and
 a last table corrects the mixed odds to what was seen.
 """
@@ -13,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDERS = (1, 2, 3, 4, 6)
+CONTEXTS = ((2, True), (3, True), (4, True), (6, True), (3, False))  # (earlier bytes, with the kind)
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
-GATES = len(ORDERS) + 1
+GATES = len(CONTEXTS) + 1
 STEPS = 48  # steps of the correcting table, over log odds from -12 to 12
 KNOWN = 8.0  # times seen from which a context counts as well known
 BLOCK = 8_000  # words that are worked on at once
@@ -25,7 +27,7 @@ END = b"\n"  # stands for the end of a text, as a word of its own
 
 def byte_codes(words: list[bytes]) -> np.ndarray:
     """A prefix code for all bytes: rows of (length, code), from the bytes of some words."""
-    seen = Counter(b" ".join(words))
+    seen = Counter(b" ".join(w[1:] for w in words))
     heap = [(seen[b] + 0.01, b, ((b, 0, 0),)) for b in range(256)]
     heapq.heapify(heap)
     while len(heap) > 1:
@@ -39,22 +41,26 @@ class Choices:
     """The binary choices of some words, with the slots of their contexts."""
 
     def __init__(self, words: list[bytes], codes: np.ndarray):
-        coded = [w if w == END else w + b" " for w in words]
+        kinds = np.fromiter((w[0] for w in words), np.uint64, len(words))
+        coded = [END if w[1:] == END else w[1:] + b" " for w in words]
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         data = np.frombuffer(b"".join(coded), np.uint8)
         self.owner = np.repeat(np.arange(len(coded)), sizes)
         place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         earlier = np.zeros(len(data), np.uint64)  # the bytes before in the word, nearest lowest
-        for k in range(1, max(ORDERS) + 1):
+        for k in range(1, max(CONTEXTS)[0] + 1):
             earlier[k:] |= np.where(place[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * (k - 1))
         self._contexts = []
-        for number, order in enumerate(ORDERS):
-            mixed = ((earlier & np.uint64((1 << 8 * order) - 1)) + np.uint64(number + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        for number, (order, with_kind) in enumerate(CONTEXTS):
+            known = (earlier & np.uint64((1 << 8 * order) - 1)) + np.uint64(number + 1)
+            if with_kind:
+                known += (kinds[self.owner] + np.uint64(1)) << np.uint64(56)
+            mixed = known * np.uint64(0x9E3779B97F4A7C15)
             self._contexts.append(mixed ^ (mixed >> np.uint64(31)))
         self._sizes, self._codes = codes[data, 0], codes[data, 1]
 
     def __iter__(self):
-        """(positions, bits, slots by order), choice by choice."""
+        """(positions, bits, slots by context), choice by choice."""
         for k in range(self._sizes.max(initial=0)):
             at = np.flatnonzero(self._sizes > k)
             code, left = self._codes[at], self._sizes[at] - k
@@ -64,8 +70,8 @@ class Choices:
 
 
 def count_bits(words: list[bytes], codes: np.ndarray) -> np.ndarray:
-    """How often each bit followed each context over these words: an array (order, slot, bit)."""
-    counts = np.zeros((len(ORDERS), SLOTS * 2), np.float32)
+    """How often each bit followed each context over these words: an array (context, slot, bit)."""
+    counts = np.zeros((len(CONTEXTS), SLOTS * 2), np.float32)
     for start in range(0, len(words), 16 * BLOCK):
         for _, bit, slots in Choices(words[start : start + 16 * BLOCK], codes):
             for order, row in enumerate(slots * 2 + bit):
@@ -73,12 +79,12 @@ def count_bits(words: list[bytes], codes: np.ndarray) -> np.ndarray:
                     counts[order] += np.bincount(row, minlength=2 * SLOTS)
                 else:
                     np.add.at(counts[order], row, np.float32(1))
-    return counts.reshape(len(ORDERS), SLOTS, 2)
+    return counts.reshape(len(CONTEXTS), SLOTS, 2)
 
 
 def _inputs(counts: np.ndarray, slots: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(log odds by order, gate). With ``bit``, as if this one occurrence of it had not been counted."""
-    found = counts[np.arange(len(ORDERS))[:, None], slots]
+    """(log odds by context, gate). With ``bit``, as if this one occurrence of it had not been counted."""
+    found = counts[np.arange(len(CONTEXTS))[:, None], slots]
     zeros, ones = found[..., 0], found[..., 1]
     if bit is not None:
         zeros, ones = np.maximum(zeros - (bit == 0), 0), np.maximum(ones - (bit == 1), 0)
@@ -95,7 +101,7 @@ def _step(odds: np.ndarray) -> np.ndarray:
 
 def learn_mixing(counts: np.ndarray, codes: np.ndarray, words: list[bytes], rate: float = 0.02) -> tuple[np.ndarray, np.ndarray]:
     """(weights by gate, seen bits by gate and step), learned online over words that were counted."""
-    weights = np.full((GATES, len(ORDERS)), 0.3, np.float32)
+    weights = np.full((GATES, len(CONTEXTS)), 0.3, np.float32)
     seen = np.zeros((GATES, STEPS, 2))
     for start in range(0, len(words), 32):
         for _, bit, slots in Choices(words[start : start + 32], codes):
@@ -118,7 +124,7 @@ class WordModel:
     seen: np.ndarray
 
     def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's probability; over all words these add up to 1."""
+        """log10 of each word's probability in its kind; over all words of a kind these add up to 1."""
         expected = 1 / (1 + np.exp(12 - (np.arange(STEPS) + 0.5) * (24 / STEPS)))
         corrected = ((self.seen[..., 1] + 30 * expected) / (self.seen.sum(axis=-1) + 30)).astype(np.float32)
         result = np.zeros(len(words))
