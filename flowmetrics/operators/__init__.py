@@ -1,5 +1,5 @@
 """Pure DataFrame operators: cleaning, sales KPIs, purchase and trip metrics."""
 
-from flowmetrics.operators import cleaning, purchases, sales, timeseries, trips
+from flowmetrics.operators import activity, cleaning, purchases, sales, timeseries, trips
 
-__all__ = ["cleaning", "purchases", "sales", "timeseries", "trips"]
+__all__ = ["activity", "cleaning", "purchases", "sales", "timeseries", "trips"]

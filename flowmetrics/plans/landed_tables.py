@@ -9,10 +9,16 @@ the folder holding ``purchase_files.parquet`` / ``trip_files.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowmetrics.operators import purchases, trips
-from flowmetrics.plans.reports import trip_headline
-from flowmetrics.sources import purchase_records_from_files, trip_records_from_files
+from flowmetrics.operators import activity, purchases, trips
+from flowmetrics.plans.reports import trip_headline, trip_panels
+from flowmetrics.sources import (
+    purchase_records_from_files,
+    trip_records_from_files,
+    unread_purchase_values,
+    unread_trip_values,
+)
 
 PURCHASE_FILES = "purchase_files.parquet"
 TRIP_FILES = "trip_files.parquet"
@@ -137,3 +143,23 @@ def recent_trip_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_dashboard_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_headline(trip_records(spark, tables_dir))
+
+
+def trip_full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_panels(trip_records(spark, tables_dir))
+
+
+# Both --------------------------------------------------------------------
+
+
+def city_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.city_hourly_activity(purchase_records(spark, tables_dir), trip_records(spark, tables_dir))
+
+
+def landing_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line or value that the ingest cannot read, to be repaired and sent again."""
+    purchase_faults = unread_purchase_values(read_landed_files(spark, f"{tables_dir}/{PURCHASE_FILES}"))
+    trip_faults = unread_trip_values(read_landed_files(spark, f"{tables_dir}/{TRIP_FILES}"))
+    return purchase_faults.select(F.lit("purchases").alias("source"), "*").unionByName(
+        trip_faults.select(F.lit("trips").alias("source"), "*")
+    )

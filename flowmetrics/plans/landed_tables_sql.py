@@ -169,6 +169,30 @@ TRIP_DASHBOARD_HEADLINE = f"""
 SELECT m.*, (SELECT hour FROM ({TRIP_PEAK_HOUR})) AS peak_hour FROM ({TRIP_METRICS}) AS m"""
 
 # Report name -> its reference SQL.
+CITY_HOURLY_ACTIVITY = """
+SELECT city, date_trunc('hour', timestamp) AS hour_start, sum(p)::BIGINT AS purchases, sum(revenue) AS revenue,
+       sum(t)::BIGINT AS trips, sum(fare)::BIGINT AS total_fare
+FROM (
+    SELECT city, timestamp, 1 AS p, coalesce(price, 0) AS revenue, 0 AS t, 0 AS fare FROM purchase_records
+    UNION ALL
+    SELECT location, timestamp, 0, 0, 1, coalesce(fare, 0) FROM trip_records
+)
+WHERE city IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY ALL"""
+
+TRIP_FULL_REPORT = f"""
+SELECT 'metrics' AS panel, 'total_trips' AS item, NULL::TIMESTAMP AS event_time, total_trips::BIGINT AS value FROM ({TRIP_METRICS})
+UNION ALL SELECT 'metrics', 'total_fare', NULL, total_fare FROM ({TRIP_METRICS})
+UNION ALL SELECT 'top_location', top_location, NULL, NULL FROM ({TRIP_METRICS})
+UNION ALL SELECT 'peak_hour', NULL, NULL, hour FROM ({TRIP_PEAK_HOUR})
+UNION ALL SELECT 'alerts', alert, NULL, observed FROM ({TRIP_ALERTS})
+UNION ALL SELECT 'traffic', NULL, window_start, trips FROM ({TRIP_TRAFFIC_PER_MINUTE})
+UNION ALL SELECT 'anomalies', trip_id, timestamp, fare FROM ({LATEST_TRIP_ANOMALIES})
+UNION ALL SELECT 'latest', trip_id, timestamp, fare FROM ({LATEST_TRIPS})
+UNION ALL SELECT 'fares', trip_id, timestamp, fare FROM ({RECENT_TRIP_FARES})
+UNION ALL SELECT 'locations', location, NULL, total_fare FROM ({RECENT_FARE_PER_LOCATION})
+UNION ALL SELECT 'vehicles', vehicle_type, NULL, trips FROM ({RECENT_VEHICLE_DISTRIBUTION})"""
+
 REPORTS = {
     "purchases_all_cities": "SELECT * FROM purchase_records",
     "purchase_kpis": PURCHASE_KPIS,
@@ -195,6 +219,8 @@ REPORTS = {
     "recent_vehicle_distribution": RECENT_VEHICLE_DISTRIBUTION,
     "recent_trip_fares": RECENT_TRIP_FARES,
     "trip_dashboard_headline": TRIP_DASHBOARD_HEADLINE,
+    "trip_full_report": TRIP_FULL_REPORT,
+    "city_hourly_activity": CITY_HOURLY_ACTIVITY,
 }
 
 

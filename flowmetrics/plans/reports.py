@@ -6,6 +6,8 @@ same set of files. Only small results (KPI rows, top-k tables, per-key
 breakdowns, bucketed series) are meant to leave the cluster.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from flowmetrics.functions import utc_hour
 from flowmetrics.operators import purchases, trips
 from flowmetrics.sources import write_table
 
+LATEST_TRIPS = 50  # rows of the table of newest trips
+
 
 def purchase_report(records: DataFrame, city: str | None = None, latest_n: int = 20) -> dict[str, DataFrame]:
     """The purchase dashboard: KPIs plus breakdowns, trend and newest rows.
@@ -31,31 +35,38 @@ def purchase_report(records: DataFrame, city: str | None = None, latest_n: int =
     }
 
 
+def _panel(
+    name: str,
+    df: DataFrame,
+    item: Column | None = None,
+    at: Column | None = None,
+    value: Column | None = None,
+    value_type: str = "double",
+) -> DataFrame:
+    """Rows of one dashboard panel as ``(panel, item, event_time, value)``; what a panel lacks is null."""
+    columns = {"item": (item, "string"), "event_time": (at, "timestamp"), "value": (value, value_type)}
+    return df.select(
+        F.lit(name).alias("panel"),
+        *[(F.lit(None) if column is None else column).cast(kind).alias(label) for label, (column, kind) in columns.items()],
+    )
+
+
 def purchase_city_panels(records: DataFrame, city: str) -> DataFrame:
     """All panels of :func:`purchase_report` for one city in one table ``(panel, item, event_time, value)``."""
     outputs = purchase_report(records, city)
-    no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
-
-    def panel(name: str, df: DataFrame, item: Column = no_text, at: Column = no_time, value: Column | None = None) -> DataFrame:
-        number = (F.lit(None) if value is None else value).cast("double")
-        return df.select(F.lit(name).alias("panel"), item.alias("item"), at.alias("event_time"), number.alias("value"))
-
     kpis = outputs["kpis"]
     pairs = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in kpis.columns])
     per_city, trend = outputs["revenue_per_city"], outputs["revenue_trend"]
     panels = [
-        panel("kpis", kpis.select(F.inline(pairs)), F.col("item"), value=F.col("value")),
-        panel("cities", outputs["cities"], F.col("city")),
-        panel("products", outputs["revenue_per_product"], F.col("product"), value=F.col("revenue")),
-        panel("city_revenue", per_city, F.col("city"), value=F.col("revenue")),
-        panel("city_share", per_city, F.col("city"), value=F.col("share")),
-        panel("trend", trend, at=F.col("window_start"), value=F.col("revenue")),
-        panel("latest", outputs["latest"], F.col("product"), F.col("timestamp"), F.col("price")),
+        _panel("kpis", kpis.select(F.inline(pairs)), F.col("item"), value=F.col("value")),
+        _panel("cities", outputs["cities"], F.col("city")),
+        _panel("products", outputs["revenue_per_product"], F.col("product"), value=F.col("revenue")),
+        _panel("city_revenue", per_city, F.col("city"), value=F.col("revenue")),
+        _panel("city_share", per_city, F.col("city"), value=F.col("share")),
+        _panel("trend", trend, at=F.col("window_start"), value=F.col("revenue")),
+        _panel("latest", outputs["latest"], F.col("product"), F.col("timestamp"), F.col("price")),
     ]
-    result = panels[0]
-    for other in panels[1:]:
-        result = result.unionByName(other)
-    return result
+    return reduce(DataFrame.unionByName, panels)
 
 
 def write_report(outputs: dict[str, DataFrame], out_dir: str) -> None:
@@ -102,16 +113,42 @@ def trip_report(records: DataFrame, sample: int = trips.SAMPLE_SIZE) -> dict[str
 
     Headline, alerts, traffic and anomalies use the whole history; the
     per-location fares, vehicle counts and fare series use the ``sample``
-    newest valid trips only.
+    newest valid trips only. These are selected once and kept: a bounded number of rows.
     """
     valid = trips.valid_trips(records)
+    newest = trips.latest_trips(valid, max(sample, LATEST_TRIPS)).persist()
     return {
         "headline": trip_headline(valid),
         "alerts": trips.alerts(valid),
         "traffic_per_minute": trips.traffic_per_window(valid),
         "latest_anomalies": trips.latest_anomalies(valid, 10),
-        "latest_trips": trips.latest_trips(valid, 50),
-        "recent_fare_per_location": trips.recent_fare_per_location(valid, sample),
-        "recent_vehicle_distribution": trips.recent_vehicle_distribution(valid, sample),
-        "fare_series": trips.fare_series(valid, sample),
+        "latest_trips": trips.latest_trips(newest, LATEST_TRIPS),
+        "recent_fare_per_location": trips.recent_fare_per_location(newest, sample),
+        "recent_vehicle_distribution": trips.recent_vehicle_distribution(newest, sample),
+        "fare_series": trips.fare_series(newest, sample),
     }
+
+
+def trip_panels(records: DataFrame) -> DataFrame:
+    """All panels of :func:`trip_report` in one table ``(panel, item, event_time, value)``."""
+    outputs = trip_report(records)
+    panel = partial(_panel, value_type="bigint")
+    headline = outputs["headline"]
+    totals = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in ("total_trips", "total_fare")])
+
+    def per_trip(name: str, df: DataFrame) -> DataFrame:
+        return panel(name, df, F.col("trip_id"), F.col("timestamp"), F.col("fare"))
+
+    panels = [
+        panel("metrics", headline.select(F.inline(totals)), F.col("item"), value=F.col("value")),
+        panel("top_location", headline, F.col("top_location")),
+        panel("peak_hour", headline.filter(F.col("peak_hour").isNotNull()), value=F.col("peak_hour")),
+        panel("alerts", outputs["alerts"], F.col("alert"), value=F.col("observed")),
+        panel("traffic", outputs["traffic_per_minute"], at=F.col("window_start"), value=F.col("trips")),
+        per_trip("anomalies", outputs["latest_anomalies"]),
+        per_trip("latest", outputs["latest_trips"]),
+        per_trip("fares", outputs["fare_series"]),
+        panel("locations", outputs["recent_fare_per_location"], F.col("location"), value=F.col("total_fare")),
+        panel("vehicles", outputs["recent_vehicle_distribution"], F.col("vehicle_type"), value=F.col("trips")),
+    ]
+    return reduce(DataFrame.unionByName, panels)

@@ -7,6 +7,8 @@ from flowmetrics.sources.events import (
     purchase_records_from_files,
     read_landing_lines,
     trip_records_from_files,
+    unread_purchase_values,
+    unread_trip_values,
     with_event_time,
 )
 from flowmetrics.sources.sales_csv import read_sales_csv, write_sales_csv
@@ -25,6 +27,8 @@ __all__ = [
     "read_snapshot",
     "read_table",
     "trip_records_from_files",
+    "unread_purchase_values",
+    "unread_trip_values",
     "with_event_time",
     "write_csv",
     "write_sales_csv",

@@ -119,6 +119,45 @@ def trip_records_from_files(files: DataFrame, body_col: str = "body") -> DataFra
     return _parse_files(files, TRIP_JSON_SCHEMA, body_col)
 
 
+def _unread_values(files: DataFrame, json_schema: T.StructType, body_col: str) -> DataFrame:
+    numbered = files.select("file_name", F.posexplode(F.split(body_col, _LINE_BREAK)).alias("at", "line"))
+    # Declared fields of a complete object, each with its value as text; null for any other line.
+    as_map = F.from_json("line", T.MapType(T.StringType(), T.StringType()), _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
+    parsed = numbered.filter(F.length("line") > 0).select(
+        "file_name",
+        (F.col("at") + 1).alias("line_no"),
+        "line",
+        F.when(alone, as_map).alias("landed"),
+        _records(F.array("line"), json_schema)[0].alias("record"),
+    )
+
+    def fault(reason: str, field: str | None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))
+
+    lost = [
+        F.when(F.col("landed")[name].isNotNull() & F.col("record")[name].isNull(), fault("bad_field", name))
+        for name in json_schema.fieldNames()
+    ]
+    faults = F.when(F.col("landed").isNull(), F.array(fault("bad_line", None))).otherwise(F.array_compact(F.array(*lost)))
+    return parsed.select("file_name", "line_no", F.inline(faults), "line")
+
+
+def unread_purchase_values(files: DataFrame, body_col: str = "body") -> DataFrame:
+    """What the purchase parser could not read: ``(file_name, line_no, reason, field, line)``.
+
+    ``bad_line`` is a line that is no complete JSON object. ``bad_field`` names a
+    declared field whose JSON value became null. Missing fields, JSON nulls and
+    undeclared fields are no faults. Empty lines count for ``line_no`` only.
+    """
+    return _unread_values(files, PURCHASE_JSON_SCHEMA, body_col)
+
+
+def unread_trip_values(files: DataFrame, body_col: str = "body") -> DataFrame:
+    """What the trip parser could not read, as :func:`unread_purchase_values` lists it."""
+    return _unread_values(files, TRIP_JSON_SCHEMA, body_col)
+
+
 def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of all files under a landing folder, as a batch text scan.
 
