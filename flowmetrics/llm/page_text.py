@@ -3,19 +3,21 @@
 A page is read as a stream of text blocks, each with the path of elements around
 it. The streams of a host are aligned one after another into a template without
 alternatives: where they differ, a block becomes optional; where one repeats, a
-repeated group; where its text differs, a slot. The template tells where the
-host keeps its articles and which texts all its pages share.
+repeated group; where its text differs, a slot. The template tells which elements
+hold the varying text, and so where the host keeps its articles; marks such as
+<article> are one hint for that. Texts that most pages of a host share are left out.
 """
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ INLINE = frozenset(
 CELLS = frozenset(["td", "th", "br", "img"])  # these part words, not blocks
 CLOSES = {"li": ("li", "p"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}  # open elements that a tag ends
 NOT_TEXT = frozenset(
-    "head title script style noscript template svg math iframe object canvas audio video form button select textarea "
+    "head title script style noscript template svg math iframe object canvas audio video button select textarea "
     "nav header footer aside menu dialog".split()
 )
 NOT_TEXT_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu toolbar".split())
@@ -39,6 +41,10 @@ NOT_TEXT_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+ASIDE = "?"  # before the name of an element that is left out unless it holds most of the varying text
+MARKED_WEIGHT = 10  # how much more a character counts inside an element marked as article
+_VARIES = re.compile(r"[\d/]+")  # numbers in names, such as that of the page
+
 Block = tuple[str, str]  # path and text
 
 
@@ -52,11 +58,12 @@ _RAW = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "style"
 
 
 class _Blocks:
-    """Collects the text blocks outside menus, notices and the like."""
+    """Collects the text blocks outside menus, scripts and the like."""
 
     def __init__(self, page: str):
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, str, bool]] = []  # element, its name in paths, whether its text counts
+        # Element, its name in paths, and whether its text counts: None where it does only if there are blocks inside.
+        self._open: list[tuple[str, str, bool | None]] = []
         self._text: list[str] = []
         at = 0
         while found := _TAG.search(page, at):
@@ -85,7 +92,7 @@ class _Blocks:
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(("/".join(name for tag, name, _ in self._open if tag not in INLINE), text))
+                self.blocks.append(("/".join(name for _, name, _ in self._open if name), text))
             self._text = []
 
     def _start(self, tag: str, given: str) -> None:
@@ -98,16 +105,20 @@ class _Blocks:
             return
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(given)} if given else {}
         name = f"{values.get('id', '')} {values.get('class', '')}".strip() if values else ""
-        counts = (not self._open or self._open[-1][2]) and not (
-            tag in NOT_TEXT
-            or "hidden" in values
-            or values.get("role") in NOT_TEXT_ROLES
-            or (name and tag not in ("html", "body") and NOT_TEXT_NAMES.search(name))
-        )
+        counts = self._open[-1][2] if self._open else True
+        aside = tag == "form" or bool(name and tag not in ("html", "body") and NOT_TEXT_NAMES.search(name))
+        if aside or tag in NOT_TEXT or "hidden" in values or values.get("role") in NOT_TEXT_ROLES:
+            counts = False
+        path_name = (ASIDE if aside else "") + (f"{tag}.{_VARIES.sub('0', name)}" if name else tag)
         if tag not in INLINE:
-            self._open.append((tag, f"{tag}.{name}" if name else tag, counts))
+            if counts is None:  # an inline element around blocks is one of them
+                self._open = [(t, n, True if c is None else c) for t, n, c in self._open]
+                counts = True
+            self._open.append((tag, path_name, counts))
+        elif aside and counts:
+            self._open.append((tag, path_name, None))
         elif not counts:
-            self._open.append((tag, tag, False))
+            self._open.append((tag, "", counts))
 
     def _end(self, tag: str) -> None:
         at = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
@@ -135,23 +146,50 @@ class Part:
     repeated: bool = False
 
 
+def _marked(name: str) -> bool:
+    return name.lstrip(ASIDE).split(".", 1)[0] in ("article", "main")
+
+
+def _elements(path: str) -> list[str]:
+    """Paths of the elements around a block that can hold an article; those inside a marked one only if set aside."""
+    names = path.split("/")
+    last = max((i for i, name in enumerate(names) if _marked(name)), default=None)
+    # A plain element that only wraps one block holds no article.
+    end = len(names) - ("." not in names[-1]) if last is None else last + 1
+    return ["/".join(names[: k + 1]) for k, name in enumerate(names) if k < end or name.startswith(ASIDE)]
+
+
+def _weight(path: str, text: str) -> int:
+    return len(text) * (MARKED_WEIGHT if any(map(_marked, path.split("/"))) else 1)
+
+
 @dataclass
 class Template:
-    """What the pages of a host have in common."""
+    """What the pages of a host have in common.
+
+    ``held`` has, for each element, the characters in it, all characters of the
+    pages that have it, and the number of these pages.
+    """
 
     pages: int = 0
     parts: list[Part] = field(default_factory=list)
+    held: dict[str, list[int]] = field(default_factory=dict)
 
     @staticmethod
     def of(blocks: list[Block]) -> "Template":
-        parts: list[Part] = []
+        groups: list[tuple[str, list[str]]] = []
         for path, text in blocks:
-            if parts and parts[-1].path == path:
-                parts[-1].text, parts[-1].repeated = None, True
-                parts[-1].chars += len(text)
+            if groups and groups[-1][0] == path:
+                groups[-1][1].append(text)
             else:
-                parts.append(Part(path, text, len(text)))
-        return Template(1, parts)
+                groups.append((path, [text]))
+        parts = [Part(path, "\n".join(t), _weight(path, "".join(t)), False, len(t) > 1) for path, t in groups]
+        total = sum(p.chars for p in parts)
+        held: dict[str, list[int]] = {}
+        for part in parts:
+            for element in _elements(part.path):
+                held.setdefault(element, [0, total, 1])[0] += part.chars
+        return Template(1, parts, held)
 
     def aligned(self, other: "Template") -> "Template":
         """The template that covers both; equal paths in order are matched."""
@@ -174,38 +212,61 @@ class Template:
                 merged[-1] = Part(p.path, None, last.chars + p.chars, last.optional and p.optional, True)
             else:
                 merged.append(p)
-        return Template(self.pages + other.pages, merged)
-
-    def rule(self) -> dict | None:
-        """Where the article is, for hosts that don't mark it: the innermost element with most of the varying text."""
-        if not self.parts or any(_article(p.path) for p in self.parts):
-            return None
-        chars: dict[str, int] = defaultdict(int)
-        for part in self.parts:
-            names = part.path.split("/") if part.text is None or self.pages < 3 else []
-            # A plain element that only wraps one block is no container.
-            for k in range(1, len(names) + ("." in names[-1] if names else 0)):
-                chars["/".join(names[:k])] += part.chars
-        total = max(chars.values(), default=0)
-        inside = max((path for path, n in chars.items() if 3 * n > 2 * total), key=lambda p: p.count("/"), default="")
-        shared = [p.text for p in self.parts if p.text is not None and not p.optional] if self.pages >= 3 else []
-        return {"inside": inside, "shared": shared}
-
-
-def _article(path: str) -> bool:
-    return bool(re.search(r"(?:^|/)(?:article|main)(?:[./]|$)", path))
-
-
-def main_text(html: str | None, rule: str | None = None) -> str:
-    """The article's blocks, joined by line feeds."""
+        held = dict(self.held)
+        for element, sums in other.held.items():
+            held[element] = [x + y for x, y in zip(held[element], sums)] if element in held else sums
+        return Template(self.pages + other.pages, merged, held)
+
+    def rule(self) -> dict[str, list[str]]:
+        """Where the articles are: the elements with most of the varying text of the pages that have them.
+
+        ``inside`` has those with more than two thirds; ``kept`` has those that
+        their names would set aside, but that hold more than half.
+        """
+        same: dict[str, int] = defaultdict(int)  # characters by element that are equal on all pages
+        for part in self.parts if self.pages >= 3 else []:
+            if part.text is not None and not part.optional:
+                for element in ["", *_elements(part.path)]:
+                    same[element] += part.chars
+        inside, kept = [], []
+        for element, (chars, total, pages) in self.held.items():
+            chars -= same[element] * pages // self.pages
+            total -= same[""] * pages // self.pages
+            if 3 * chars > 2 * total:
+                inside.append(element)
+            if 2 * chars > total and element.rsplit("/", 1)[-1].startswith(ASIDE):
+                kept.append(element)
+        return {"inside": inside, "kept": kept}
+
+
+def _text_hash(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
+
+
+def _set_aside(path: str, kept: set[str]) -> bool:
+    if ASIDE not in path:
+        return False
+    names = path.split("/")
+    return any(name.startswith(ASIDE) and "/".join(names[: k + 1]) not in kept for k, name in enumerate(names))
+
+
+def main_text(html: str | None, rule: str | None = None, shared: Iterable[int] = ()) -> str:
+    """The article's blocks, joined by line feeds.
+
+    ``rule`` is that of the page's host, or else of the page alone; ``shared`` has
+    the hashes of texts that the host repeats. They stay where nothing else is
+    left, as in copies of one page.
+    """
     blocks = page_blocks(html)
-    marked = [text for path, text in blocks if _article(path)]
-    if marked or rule is None:
-        return "\n".join(marked or [text for _, text in blocks])
-    known = json.loads(rule)
-    inside, shared = known["inside"], set(known["shared"])
-    chosen = [text for path, text in blocks if f"{path}/".startswith(f"{inside}/" if inside else "") and text not in shared]
-    return "\n".join(chosen or [text for _, text in blocks])
+    known = json.loads(rule) if rule else Template.of(blocks).rule()
+    kept, inside, shared = set(known["kept"]), set(known["inside"]), set(shared)
+    blocks = [(path, text) for path, text in blocks if not _set_aside(path, kept)]
+    holders = {element for path in {path for path, _ in blocks} for element in _elements(path) if element in inside}
+    if holders:
+        holder = max(holders, key=lambda element: (element.count("/"), element))
+        blocks = [(path, text) for path, text in blocks if f"{path}/".startswith(f"{holder}/")]
+    texts = [text for _, text in blocks]
+    return "\n".join([text for text in texts if _text_hash(text) not in shared] or texts if shared else texts)
 
 
 def _host(url: Column) -> Column:
@@ -213,30 +274,54 @@ def _host(url: Column) -> Column:
 
 
 def host_rules(pages: DataFrame) -> DataFrame:
-    """(host, rule) for hosts that mark no article, from all their pages.
+    """(host, rule, shared) of every host, from all its pages.
 
     Each task first aligns its own pages of a host, so a host with a third of
-    all pages sends one small template from each task.
+    all pages sends one small template from each task. Texts are counted by
+    their hashes; those on three pages and more than half of all are shared.
     """
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, Template] = defaultdict(Template)
+        texts: dict[str, Counter] = defaultdict(Counter)
+        size = 0
+
+        def rows() -> pd.DataFrame:
+            made = [
+                (h, t.pages, json.dumps([[list(vars(p).values()) for p in t.parts], t.held]), list(texts[h]), list(texts[h].values()))
+                for h, t in found.items()
+            ]
+            return pd.DataFrame(made, columns=["host", "pages", "template", "texts", "times"])
+
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"]):
-                found[host] = found[host].aligned(Template.of(page_blocks(html)))
-        rows = [(h, t.pages, json.dumps([list(vars(p).values()) for p in t.parts])) for h, t in found.items()]
-        yield pd.DataFrame(rows, columns=["host", "pages", "parts"])
+                blocks = page_blocks(html)
+                found[host] = found[host].aligned(Template.of(blocks))
+                hashes = {_text_hash(text) for _, text in blocks}
+                texts[host].update(hashes)
+                size += len(hashes)
+            if size > 500_000:
+                yield rows()
+                found.clear()
+                texts.clear()
+                size = 0
+        yield rows()
 
     def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         whole = Template()
-        for count, parts in sorted(zip(rows["pages"], rows["parts"])):
-            whole = whole.aligned(Template(count, [Part(*p) for p in json.loads(parts)]))
-        rule = whole.rule()
-        return pd.DataFrame({"host": [key[0]], "rule": [json.dumps(rule)]} if rule else {"host": [], "rule": []}, dtype=object)
+        for count, template in sorted(zip(rows["pages"], rows["template"])):
+            parts, held = json.loads(template)
+            whole = whole.aligned(Template(count, [Part(*p) for p in parts], held))
+        return pd.DataFrame({"host": [key[0]], "rule": [json.dumps(whole.rule())]})
 
     read = pages.select(_host(F.col("url")).alias("host"), "html")
-    partial = read.mapInPandas(align, "host string, pages long, parts string")
-    return partial.groupBy("host").applyInPandas(join, "host string, rule string")
+    partial = saved(read.mapInPandas(align, "host string, pages long, template string, texts array<long>, times array<long>"), "host-templates")
+    rules = partial.select("host", "pages", "template").groupBy("host").applyInPandas(join, "host string, rule string")
+    sizes = partial.groupBy("host").agg(F.sum("pages").alias("pages")).where("pages >= 3")
+    counted = partial.select("host", F.explode(F.arrays_zip("texts", "times")).alias("of"))
+    repeated = counted.groupBy("host", "of.texts").agg(F.sum("of.times").alias("times")).where("times >= 3")
+    shared = repeated.join(sizes, "host").where("2 * times > pages").groupBy("host").agg(F.collect_list("texts").alias("shared"))
+    return rules.join(shared, "host", "left")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -247,10 +332,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, rule: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, r) for h, r in zip(html, rule)], dtype=object)
+    def extract(html: pd.Series, rule: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, r, () if s is None else s.tolist()) for h, r, s in zip(html, rule, shared)], dtype=object)
 
-    # Written first, so that the planner knows its size: few hosts need a rule, and a small table is sent to all tasks.
+    # Written first, so that the planner knows its size: a small table is sent to all tasks.
     rules = saved(host_rules(pages), "host-rules")
     read = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host")).join(rules, "host", "left")
-    return read.select("page_id", "url", extract("html", "rule").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = read.select("page_id", "url", extract("html", "rule", "shared").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

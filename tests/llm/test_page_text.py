@@ -46,6 +46,18 @@ def test_unmarked_articles_come_from_the_host_template(spark):
     assert pt.page_texts(pages.limit(0)).count() == 0
 
 
+def test_hosts_that_mark_only_some_articles(spark):
+    """Marked or not, a page loses what its host repeats, inside the article too."""
+    rows = []
+    for i in range(12):
+        story = f"<h2>Title {i}</h2><p>{'text %d ' % i * 30}</p><p>Read all our stories</p>"
+        story = f"<article>{story}</article>" if i % 4 else f"<div class=story>{story}</div>"
+        rows.append((i, "http://mixed.example/", f"<body><div id=top>Our daily paper</div>{story}<p>All rights reserved</p>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r["page_id"]: r["text"] for r in pt.page_texts(pages).collect()}
+    assert got == {i: f"Title {i}\n" + " ".join([f"text {i}"] * 30) for i in range(12)}
+
+
 def test_template_of_differing_pages():
     a, b = (pt.Template.of([("body/p", "same"), ("body/div", x), *rest]) for x, rest in (("1", []), ("2", [("body/h2", "only")])))
     whole = a.aligned(b)
