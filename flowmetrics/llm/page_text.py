@@ -106,9 +106,9 @@ class _Blocks:
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(given)} if given else {}
         name = f"{values.get('id', '')} {values.get('class', '')}".strip() if values else ""
         counts = self._open[-1][2] if self._open else True
-        aside = tag == "form" or bool(name and tag not in ("html", "body") and NOT_TEXT_NAMES.search(name))
-        if aside or tag in NOT_TEXT or "hidden" in values or values.get("role") in NOT_TEXT_ROLES:
+        if tag in NOT_TEXT or "hidden" in values or values.get("role") in NOT_TEXT_ROLES:
             counts = False
+        aside = tag == "form" or bool(name and tag not in ("html", "body") and NOT_TEXT_NAMES.search(name))
         path_name = (ASIDE if aside else "") + (f"{tag}.{_VARIES.sub('0', name)}" if name else tag)
         if tag not in INLINE:
             if counts is None:  # an inline element around blocks is one of them

@@ -58,6 +58,20 @@ def test_hosts_that_mark_only_some_articles(spark):
     assert got == {i: f"Title {i}\n" + " ".join([f"text {i}"] * 30) for i in range(12)}
 
 
+@pytest.mark.parametrize("article", ["article", "div"])
+@pytest.mark.parametrize(
+    "wrapper", ["div class='layout no-sidebar'", "div class='post has-comments'", "section id=social-science", "form action=/", "span class=widget"]
+)
+def test_names_and_forms_around_whole_articles(spark, wrapper, article):
+    def page(i):
+        story = f"<{article} id=story-{i}><h1>Title {i}</h1><p>{'text %d ' % i * 30}</p></{article}>"
+        return f"<body><{wrapper}>{story}<div class=sidebar>See {i}</div></{wrapper.split()[0]}><form>Search {i}</form></body>"
+
+    pages = spark.createDataFrame([(i, "http://wrapped.example/", page(i)) for i in range(6)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pt.page_texts(pages.coalesce(2)).collect()}
+    assert got == {i: f"Title {i}\n" + " ".join([f"text {i}"] * 30) for i in range(6)}
+
+
 def test_template_of_differing_pages():
     a, b = (pt.Template.of([("body/p", "same"), ("body/div", x), *rest]) for x, rest in (("1", []), ("2", [("body/h2", "only")])))
     whole = a.aligned(b)
