@@ -58,8 +58,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document and how near it is to an edited and to another text."""
-    return fingerprints.edit_comparison(_table(spark, folder, "documents"))
+    """Fingerprint of every document, how near it is to an edited and to another text, and its group of near copies."""
+    return fingerprints.compared(_table(spark, folder, "documents"))
 
 
 def document_text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,3 +76,25 @@ def test_fingerprints_of_odd_tables(documents):
     rows = fp.edit_comparison(documents([(None, "x"), (None, "y"), (1, "z"), (1, "z")])).collect()
     assert sorted(str(r["doc_id"]) for r in rows) == ["1", "1", "None", "None"]
     assert fp.edit_comparison(documents([(5, "alone here")])).first()["near_next"] == 1.0
+
+
+@pytest.mark.parametrize("cell", [2_000, 4])
+def test_near_copies_are_found_anywhere(documents, monkeypatch, cell):
+    """Groups equal those of comparing all pairs, also where they are dealt to several tasks."""
+    monkeypatch.setattr(fp, "CELL", cell)
+    rng = random.Random(4)
+    texts = [None, "", "one two", "one two"]
+    for copies in (1, 1, 2, 3, 12):
+        base = words(rng, 200).split()
+        for _ in range(copies):
+            at = rng.randrange(190)
+            texts.append(" ".join(base[:at] + words(rng, rng.choice([0, 1, 4, 30])).split() + base[at + 3 :]))
+    rng.shuffle(texts)
+    sets = [set(zip(*(t[k:] for k in range(5)))) if len(t) > 4 else {tuple(t)} - {()} for t in ((t or "").split() for t in texts)]
+    near = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            near[i] = min(near[j] for j, b in enumerate(sets) if a == b or len(a & b) >= 0.8 * len(a | b))
+    got = {r["doc_id"]: r["near_id"] for r in fp.compared(documents(list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(near))
+    assert len(set(near)) < len(near) - 10
