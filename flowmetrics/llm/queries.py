@@ -5,9 +5,12 @@ and its companions, and returns one row per document or page.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowmetrics.llm import (
+    centroids,
     fingerprints,
+    packing,
     page_text,
     quality_classifier,
     quality_rules,
@@ -18,6 +21,7 @@ from flowmetrics.llm import (
     text_scores,
     token_counts,
 )
+from flowmetrics.llm.vectors import whole_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +79,14 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document lie in 400-byte strings that occur elsewhere too."""
     return repeated_text.repeated_bytes(_table(spark, folder, "documents"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1,024 tokens."""
+    pieces = packing.document_pieces(_table(spark, folder, "documents"))
+    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, after ten rounds around eight centroids."""
+    return centroids.clustered(whole_vectors(_table(spark, folder, "embeddings"), 1024, dimensions=64))
