@@ -1,6 +1,7 @@
 """Command line: run the batch jobs, the ingest streams, live metrics and reports.
 
     python -m flowmetrics sales   --csv EXPORT --root LAKE
+    python -m flowmetrics add-sales --csv EXPORT --root LAKE
     python -m flowmetrics publish --root LAKE
     python -m flowmetrics ingest  {purchases,trips} --landing DIR --sink DIR --checkpoint DIR [--max-files N] [--once]
     python -m flowmetrics live    METRIC --landing DIR --out DIR --checkpoint DIR [--max-files N] [--once]
@@ -12,8 +13,10 @@ landed and stops (``availableNow``); otherwise the stream runs until stopped.
 
 import argparse
 import json
+from dataclasses import asdict
 
 from flowmetrics.plans import reports, sales_jobs
+from flowmetrics.plans.sales_increments import add_sales_export
 from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA
 from flowmetrics.session import build_session
 from flowmetrics.sources import read_snapshot
@@ -46,6 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     sales.add_argument("--csv", required=True)
     sales.add_argument("--root", required=True)
 
+    add = sub.add_parser("add-sales", help="add a new export to the layers that `sales` wrote")
+    add.add_argument("--csv", required=True)
+    add.add_argument("--root", required=True)
+
     publish = sub.add_parser("publish", help="publish the serving KPI tables as CSV")
     publish.add_argument("--root", required=True)
 
@@ -79,6 +86,8 @@ def main(argv: list[str] | None = None) -> None:
         audit = sales_jobs.run_sales_pipeline(spark, args.csv, args.root)
         print(json.dumps({"raw_count": audit.raw_count, "clean_count": audit.clean_count,
                           "removed_count": audit.removed_count}))
+    elif args.command == "add-sales":
+        print(json.dumps(asdict(add_sales_export(spark, args.csv, args.root))))
     elif args.command == "publish":
         sales_jobs.publish_kpis(spark, args.root)
     elif args.command == "ingest":

@@ -15,9 +15,10 @@ Survivors get ``transaction_date`` as a date and ``total_amount = price *
 quantity`` (unrounded).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowmetrics.functions import strict_date
@@ -28,6 +29,16 @@ POSITIVE_COLUMNS = ("price", "quantity")
 REJECT_RULES = ("duplicate", "missing_required", "not_positive", "bad_date")
 
 
+@dataclass(frozen=True)
+class CleaningAudit:
+    raw_count: int
+    clean_count: int
+
+    @property
+    def removed_count(self) -> int:
+        return self.raw_count - self.clean_count
+
+
 def _present(col: str) -> Column:
     c = F.col(col)
     return c.isNotNull() & ~F.isnan(c) if col == "price" else c.isNotNull()
@@ -94,6 +105,24 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def audited_clean_sales(raw: DataFrame) -> tuple[DataFrame, Callable[[], CleaningAudit]]:
+    """:func:`clean_sales`, and a function that gives its row counts once the result is written.
+
+    The counts are gathered with ``observe`` during that write, so they cost no
+    extra pass over the data.
+    """
+    lines, rows = Observation("sales_lines"), Observation("sales_clean")
+    distinct = (
+        raw.groupBy(*SALES_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .observe(lines, F.coalesce(F.sum("copies"), F.lit(0)).alias("count"))
+        .drop("copies")
+    )
+    clean = distinct.transform(require).transform(keep_positive).transform(parse_dates).transform(with_total_amount)
+    clean = clean.observe(rows, F.count(F.lit(1)).alias("count"))
+    return clean, lambda: CleaningAudit(int(lines.get["count"]), int(rows.get["count"]))
+
+
 def _first_failed_rule() -> Column:
     required = F.lit(True)
     for col in REQUIRED_COLUMNS:

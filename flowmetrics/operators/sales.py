@@ -38,12 +38,12 @@ def top_products(clean: DataFrame, n: int) -> DataFrame:
     Ranked by quantity, not revenue. Planned as a partial/final aggregate
     followed by a top-k, so no full sort of the groups is needed.
     """
-    return (
-        clean.groupBy("product")
-        .agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
-        .orderBy(F.col("total_quantity").desc(), F.col("product").asc_nulls_first())
-        .limit(n)
-    )
+    return largest_products(clean.groupBy("product").agg(F.sum("quantity").cast("bigint").alias("total_quantity")), n)
+
+
+def largest_products(totals: DataFrame, n: int) -> DataFrame:
+    """The ``n`` largest of (product, total_quantity), ties by product, null first."""
+    return totals.orderBy(F.col("total_quantity").desc(), F.col("product").asc_nulls_first()).limit(n)
 
 
 def monthly_growth(clean: DataFrame) -> DataFrame:

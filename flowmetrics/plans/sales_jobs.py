@@ -15,13 +15,15 @@ also cuts the lineage so a lost executor never forces the cleaning to rerun.
 """
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.operators import cleaning, sales
-from flowmetrics.schemas import SALES_CLEAN_SCHEMA, SALES_COLUMNS, flat_schema
+from flowmetrics.operators.cleaning import CleaningAudit
+from flowmetrics.plans.sales_increments import added_rows, current_clean
+from flowmetrics.plans.sales_layout import SalesLayout
+from flowmetrics.schemas import SALES_CLEAN_SCHEMA, flat_schema
 from flowmetrics.sources import read_category, read_csv, read_sales_csv, read_table, write_csv, write_table
 
 LOG = logging.getLogger(__name__)
@@ -30,37 +32,6 @@ CURATED_TOP_N = 5
 SERVING_TOP_N = 10
 
 
-@dataclass(frozen=True)
-class SalesLayout:
-    """Paths of every table the sales jobs write under one lake root."""
-
-    root: str
-
-    @property
-    def clean(self) -> str:
-        return f"{self.root}/clean/parquet"
-
-    @property
-    def clean_by_category(self) -> str:
-        return f"{self.root}/clean/partitioned_by_category"
-
-    def curated(self, name: str) -> str:
-        return f"{self.root}/curated/{name}"
-
-    def serving(self, name: str) -> str:
-        return f"{self.root}/serving/{name}"
-
-
-@dataclass(frozen=True)
-class CleaningAudit:
-    raw_count: int
-    clean_count: int
-
-    @property
-    def removed_count(self) -> int:
-        return self.raw_count - self.clean_count
-
-
 def run_sales_pipeline(spark: SparkSession, csv_path: str, root: str) -> CleaningAudit:
     """Read the CSV export, clean it, and publish the clean and curated layers.
 
@@ -69,21 +40,7 @@ def run_sales_pipeline(spark: SparkSession, csv_path: str, root: str) -> Cleanin
     """
     layout = SalesLayout(root)
     raw = read_sales_csv(spark, csv_path)
-    audit = Observation("sales_cleaning")
-    distinct = (
-        raw.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .observe(audit, F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_count"))
-        .drop("copies")
-    )
-    clean_rows = (
-        distinct.transform(cleaning.require)
-        .transform(cleaning.keep_positive)
-        .transform(cleaning.parse_dates)
-        .transform(cleaning.with_total_amount)
-    )
-    clean_observation = Observation("sales_clean")
-    clean_rows = clean_rows.observe(clean_observation, F.count(F.lit(1)).alias("clean_count"))
+    clean_rows, audited = cleaning.audited_clean_sales(raw)
     write_table(clean_rows, layout.clean)
 
     clean = read_table(spark, layout.clean, SALES_CLEAN_SCHEMA)
@@ -91,10 +48,7 @@ def run_sales_pipeline(spark: SparkSession, csv_path: str, root: str) -> Cleanin
     write_table(sales.category_revenue(clean), layout.curated("category_revenue"))
     write_table(sales.top_products(clean, CURATED_TOP_N), layout.curated("top_products"))
     write_table(sales.avg_transaction(clean), layout.curated("avg_transaction"))
-    result = CleaningAudit(
-        raw_count=int(audit.get["raw_count"]),
-        clean_count=int(clean_observation.get["clean_count"]),
-    )
+    result = audited()
     LOG.info(
         "sales cleaning: %d raw lines, %d clean rows, %d removed",
         result.raw_count,
@@ -105,10 +59,8 @@ def run_sales_pipeline(spark: SparkSession, csv_path: str, root: str) -> Cleanin
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The clean layer read back and normalised as the KPI job uses it."""
-    return read_table(spark, SalesLayout(root).clean, SALES_CLEAN_SCHEMA).transform(
-        cleaning.normalize_measures
-    )
+    """The clean layer, added exports included, read back and normalised as the KPI job uses it."""
+    return current_clean(spark, root).transform(cleaning.normalize_measures)
 
 
 SERVING_SCHEMAS = {
@@ -160,12 +112,12 @@ def category_chart_data(spark: SparkSession, root: str) -> DataFrame:
     aggregate is tiny (one row per category), so it is what a plotting
     client should collect.
     """
-    clean = read_table(spark, SalesLayout(root).clean, SALES_CLEAN_SCHEMA).transform(
-        cleaning.with_total_amount
-    )
+    clean = current_clean(spark, root).transform(cleaning.with_total_amount)
     return sales.category_revenue(clean, alias="revenue", ordered=True)
 
 
 def read_clean_category(spark: SparkSession, root: str, category: str) -> DataFrame:
-    """Clean rows of one category, reading only that category's folder."""
-    return read_category(spark, SalesLayout(root).clean_by_category, SALES_CLEAN_SCHEMA, category)
+    """Clean rows of one category, reading only that category's folder and what was added since."""
+    rows = read_category(spark, SalesLayout(root).clean_by_category, SALES_CLEAN_SCHEMA, category)
+    added = added_rows(spark, root)
+    return rows if added is None else rows.union(added.where(F.col("category") == category))
