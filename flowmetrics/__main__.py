@@ -3,7 +3,7 @@
     python -m flowmetrics sales   --csv EXPORT --root LAKE
     python -m flowmetrics add-sales --csv EXPORT --root LAKE
     python -m flowmetrics publish --root LAKE
-    python -m flowmetrics ingest  {purchases,trips} --landing DIR --sink DIR --checkpoint DIR [--max-files N] [--once]
+    python -m flowmetrics ingest  {purchases,trips} --landing DIR --sink DIR --checkpoint DIR [--max-files N] [--distinct-files] [--once]
     python -m flowmetrics live    METRIC --landing DIR --out DIR --checkpoint DIR [--max-files N] [--once]
     python -m flowmetrics report  {purchases,trips} --sink DIR --out DIR [--city NAME]
 
@@ -21,6 +21,7 @@ from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA
 from flowmetrics.session import build_session
 from flowmetrics.sources import read_snapshot
 from flowmetrics.streaming import ingest_purchases, ingest_trips, live, purchase_stream, trip_stream
+from flowmetrics.streaming.ingest import MAX_FILE_AGE
 
 LIVE_METRICS = {
     "trip-metrics": ("trips", live.TRIP_METRICS),
@@ -61,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("--landing", "--sink", "--checkpoint"):
         ingest.add_argument(name, required=True)
     ingest.add_argument("--max-files", type=int)
+    ingest.add_argument("--max-file-age", default=MAX_FILE_AGE, help="leave out files this much older than the newest one")
+    ingest.add_argument("--distinct-files", action="store_true", help="store redelivered files once")
     ingest.add_argument("--once", action="store_true")
 
     run_live = sub.add_parser("live", help="keep a dashboard metric current as files land")
@@ -68,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("--landing", "--out", "--checkpoint"):
         run_live.add_argument(name, required=True)
     run_live.add_argument("--max-files", type=int)
+    run_live.add_argument("--max-file-age", default=MAX_FILE_AGE)
     run_live.add_argument("--once", action="store_true")
 
     report = sub.add_parser("report", help="one dashboard refresh from a sink snapshot")
@@ -92,12 +96,14 @@ def main(argv: list[str] | None = None) -> None:
         sales_jobs.publish_kpis(spark, args.root)
     elif args.command == "ingest":
         start = ingest_purchases if args.kind == "purchases" else ingest_trips
-        kwargs = {"trigger": trigger} if trigger else {}
-        start(spark, args.landing, args.sink, args.checkpoint, max_files=args.max_files, **kwargs).awaitTermination()
+        options = {"max_files": args.max_files, "max_file_age": args.max_file_age, "distinct_files": args.distinct_files}
+        if trigger:
+            options["trigger"] = trigger
+        start(spark, args.landing, args.sink, args.checkpoint, **options).awaitTermination()
     elif args.command == "live":
         kind, metric = LIVE_METRICS[args.metric]
         stream = purchase_stream if kind == "purchases" else trip_stream
-        records = stream(spark, args.landing, args.max_files)
+        records = stream(spark, args.landing, args.max_files, args.max_file_age)
         if isinstance(metric, live.LiveLatest):
             query = live.start_live_latest(metric, records, args.out, args.checkpoint, trigger)
         else:

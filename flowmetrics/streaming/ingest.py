@@ -9,12 +9,20 @@ never see files from an interrupted batch. Bad records never stop the stream:
 unreadable fields become null and an unreadable time leaves a null timestamp.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowmetrics.sources.events import parse_purchase_lines, parse_trip_lines
+from flowmetrics.sources.events import (
+    parse_purchase_lines,
+    parse_trip_lines,
+    purchase_records_from_files,
+    trip_records_from_files,
+)
 
 # Trigger used by the purchase ingest when none is given: one micro-batch per 5 s.
 PURCHASE_TRIGGER = {"processingTime": "5 seconds"}
@@ -25,7 +33,7 @@ MAX_FILE_AGE = "36500d"
 
 
 def read_landing_stream(
-    spark: SparkSession, landing: str, max_files: int | None = None, max_file_age: str = MAX_FILE_AGE
+    spark: SparkSession, landing: str, max_files: int | None = None, max_file_age: str = MAX_FILE_AGE, whole_files: bool = False
 ) -> DataFrame:
     """Lines of files as they land under ``landing`` (a folder or glob), oldest file first.
 
@@ -35,8 +43,14 @@ def read_landing_stream(
     Files more than ``max_file_age`` older than the newest one are left out. The
     stream remembers the paths of all younger files on the driver; give a
     shorter age where landing folders are cleared and nothing lands that late.
+    With ``whole_files`` each row is the body of a file instead of a line.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
+    reader = (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", max_file_age)
+        .option("wholetext", str(whole_files).lower())
+    )
     if max_files is not None:
         if max_files < 1:
             raise ValueError("max_files must be at least 1")
@@ -44,14 +58,49 @@ def read_landing_stream(
     return reader.load(landing)
 
 
-def purchase_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Purchase records streaming from a landing folder."""
-    return parse_purchase_lines(read_landing_stream(spark, landing, max_files))
+def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per digest."""
+    for batch in batches:
+        digests = batch.column("digest").dictionary_encode().indices
+        yield batch.take(pa.array(np.unique(digests.to_numpy(), return_index=True)[1]))
+
+
+def distinct_bodies(files: DataFrame) -> DataFrame:
+    """A stream of file bodies (``value``) without those that came before, byte for byte.
+
+    The query's state keeps a digest of 32 bytes for every distinct body for
+    good, so a redelivery is recognised however late it comes, and after a restart
+    too. On a long stream, set ``spark.sql.streaming.stateStore.providerClass`` to
+    the RocksDB provider, which keeps that state on disk. Copies are dropped
+    within each task first, so a body that lands over and over is not gathered
+    in one task.
+    """
+    keyed = files.select(F.unhex(F.sha2("value", 256)).alias("digest"), "value")
+    return keyed.mapInArrow(_first_of_each, "digest binary, value string").dropDuplicates(["digest"]).select("value")
 
 
-def trip_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Trip records streaming from a landing folder."""
-    return parse_trip_lines(read_landing_stream(spark, landing, max_files))
+def purchase_stream(
+    spark: SparkSession,
+    landing: str,
+    max_files: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+    distinct_files: bool = False,
+) -> DataFrame:
+    """Purchase records streaming from a landing folder; with ``distinct_files``, redelivered files add none."""
+    files = read_landing_stream(spark, landing, max_files, max_file_age, whole_files=distinct_files)
+    return purchase_records_from_files(distinct_bodies(files), "value") if distinct_files else parse_purchase_lines(files)
+
+
+def trip_stream(
+    spark: SparkSession,
+    landing: str,
+    max_files: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+    distinct_files: bool = False,
+) -> DataFrame:
+    """Trip records streaming from a landing folder; with ``distinct_files``, redelivered files add none."""
+    files = read_landing_stream(spark, landing, max_files, max_file_age, whole_files=distinct_files)
+    return trip_records_from_files(distinct_bodies(files), "value") if distinct_files else parse_trip_lines(files)
 
 
 def append_to_sink(
@@ -76,9 +125,12 @@ def ingest_purchases(
     checkpoint: str,
     trigger: Mapping[str, object] | None = PURCHASE_TRIGGER,
     max_files: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+    distinct_files: bool = False,
 ) -> StreamingQuery:
     """Start the purchase ingest: landing JSON files to the Parquet sink."""
-    return append_to_sink(purchase_stream(spark, landing, max_files), sink, checkpoint, trigger)
+    records = purchase_stream(spark, landing, max_files, max_file_age, distinct_files)
+    return append_to_sink(records, sink, checkpoint, trigger)
 
 
 def ingest_trips(
@@ -88,6 +140,9 @@ def ingest_trips(
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
     max_files: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+    distinct_files: bool = False,
 ) -> StreamingQuery:
     """Start the trip ingest: landing JSON files to the Parquet sink (default trigger)."""
-    return append_to_sink(trip_stream(spark, landing, max_files), sink, checkpoint, trigger)
+    records = trip_stream(spark, landing, max_files, max_file_age, distinct_files)
+    return append_to_sink(records, sink, checkpoint, trigger)
