@@ -11,7 +11,7 @@ the folder holding ``purchase_files.parquet`` / ``trip_files.parquet``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.operators import activity, purchases, trips
+from flowmetrics.operators import activity, outliers, purchases, trips
 from flowmetrics.plans.reports import trip_headline, trip_panels
 from flowmetrics.sources import (
     purchase_records_from_files,
@@ -89,6 +89,10 @@ def trip_fare_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.fare_anomalies(trip_records(spark, tables_dir))
 
 
+def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outliers.fare_outliers(trip_records(spark, tables_dir))
+
+
 def trip_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_metrics(trip_records(spark, tables_dir))
 

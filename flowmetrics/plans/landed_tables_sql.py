@@ -50,6 +50,9 @@ PURCHASE_RECORDS = _records(
        {_string('city')} AS city, {_EVENT_TIME} AS "timestamp\"""",
 )
 
+# Purchase records with redelivered files counted once.
+DISTINCT_PURCHASE_RECORDS = PURCHASE_RECORDS.replace("FROM purchase_files", "FROM (SELECT DISTINCT body FROM purchase_files)")
+
 # Every trip record parsed from the landed trip files.
 TRIP_RECORDS = _records(
     "trip_files",
@@ -193,6 +196,24 @@ UNION ALL SELECT 'fares', trip_id, timestamp, fare FROM ({RECENT_TRIP_FARES})
 UNION ALL SELECT 'locations', location, NULL, total_fare FROM ({RECENT_FARE_PER_LOCATION})
 UNION ALL SELECT 'vehicles', vehicle_type, NULL, trips FROM ({RECENT_VEHICLE_DISTRIBUTION})"""
 
+# Each vehicle type's least-squares line, then the fence above the quartiles of what exceeds it.
+TRIP_FARE_OUTLIERS = """
+WITH priced AS (
+    SELECT * FROM trip_records
+    WHERE timestamp IS NOT NULL AND vehicle_type IS NOT NULL AND distance IS NOT NULL AND fare IS NOT NULL
+), lines AS (
+    SELECT vehicle_type, regr_slope(fare, distance) AS slope, regr_intercept(fare, distance) AS intercept
+    FROM priced GROUP BY vehicle_type HAVING min(distance) < max(distance)
+), expected AS (
+    SELECT priced.*, intercept + slope * distance AS expected_fare FROM priced JOIN lines USING (vehicle_type)
+), quartiles AS (
+    SELECT vehicle_type, quantile_cont(fare - expected_fare, 0.25) AS q1, quantile_cont(fare - expected_fare, 0.75) AS q3
+    FROM expected GROUP BY vehicle_type
+)
+SELECT trip_id, vehicle_type, location, distance, fare, timestamp, expected_fare
+FROM expected JOIN quartiles USING (vehicle_type)
+WHERE fare - expected_fare > greatest(1, q3 + 3 * (q3 - q1))"""
+
 REPORTS = {
     "purchases_all_cities": "SELECT * FROM purchase_records",
     "purchase_kpis": PURCHASE_KPIS,
@@ -205,6 +226,7 @@ REPORTS = {
     "purchase_trend_per_city": PURCHASE_TREND_PER_CITY,
     "valid_trips": VALID_TRIPS,
     "trip_fare_anomalies": TRIP_FARE_ANOMALIES,
+    "trip_fare_outliers": TRIP_FARE_OUTLIERS,
     "trip_metrics": TRIP_METRICS,
     "trip_peak_hour": TRIP_PEAK_HOUR,
     "trip_fare_per_location": TRIP_FARE_PER_LOCATION,
