@@ -1,27 +1,5 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Intermediate tables of the corpus operators, kept where those of the whole library are."""
 
-import os
-import tempfile
-import uuid
+from flowmetrics.sources.scratch import saved, shared_folder
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a new local one is set only where the session names none."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="flowmetrics-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return a reader of it.
-
-    A lost executor then costs a read of the table instead of a rerun of all
-    that led to it, and later steps share one result.
-    """
-    path = os.path.join(shared_folder(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["saved", "shared_folder"]
