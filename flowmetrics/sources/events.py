@@ -60,13 +60,28 @@ def _parse_schema(json_schema: T.StructType) -> T.StructType:
 _STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
+def _whole_object(line: Column, dtype: T.DataType) -> Column:
+    """``(line, end)``, where ``end`` is 1 only if the text is one complete JSON object and nothing else.
+
+    Spark's reader stops after the first value and ignores what follows. Within a
+    larger object, any text after the record spoils the whole, except further
+    fields. Those can only follow where a brace closes before the end of the text, and such
+    a text must also be the only element of an array.
+    """
+    around = T.StructType([T.StructField("line", dtype), T.StructField("end", T.IntegerType())])
+    closes_last = F.instr(line, "}") >= F.length(F.rtrim(line))
+    alone = closes_last | (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+    return F.when(alone, F.from_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":1}')), around, _STRICT))
+
+
 def _records(lines: Column, json_schema: T.StructType) -> Column:
     """An array of typed records from an array of lines, each step computed once per record."""
 
     def parse(line: Column) -> Column:
-        # As the only element of an array, a line with trailing text or a second object is no valid JSON.
-        alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-        return F.when(alone, F.from_json(line, _parse_schema(json_schema), _STRICT))
+        return _whole_object(line, _parse_schema(json_schema))
+
+    def unwrapped(parsed: Column) -> Column:
+        return F.when(parsed["end"] == 1, parsed["line"])
 
     def as_text(record: Column) -> Column:
         return F.struct(*[_text_or_value(record[f.name], f.dataType).alias(f.name) for f in json_schema.fields])
@@ -76,7 +91,7 @@ def _records(lines: Column, json_schema: T.StructType) -> Column:
             *[(event_time(record[n]) if n == "timestamp" else record[n]).alias(n) for n in json_schema.fieldNames()]
         )
 
-    return F.transform(F.transform(F.transform(lines, parse), as_text), with_time)
+    return F.transform(F.transform(F.transform(F.transform(lines, parse), unwrapped), as_text), with_time)
 
 
 def _text_or_value(value: Column, dtype: T.DataType) -> Column:
@@ -122,13 +137,12 @@ def trip_records_from_files(files: DataFrame, body_col: str = "body") -> DataFra
 def _unread_values(files: DataFrame, json_schema: T.StructType, body_col: str) -> DataFrame:
     numbered = files.select("file_name", F.posexplode(F.split(body_col, _LINE_BREAK)).alias("at", "line"))
     # Declared fields of a complete object, each with its value as text; null for any other line.
-    as_map = F.from_json("line", T.MapType(T.StringType(), T.StringType()), _STRICT)
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
+    as_map = _whole_object(F.col("line"), T.MapType(T.StringType(), T.StringType()))
     parsed = numbered.filter(F.length("line") > 0).select(
         "file_name",
         (F.col("at") + 1).alias("line_no"),
         "line",
-        F.when(alone, as_map).alias("landed"),
+        F.when(as_map["end"] == 1, as_map["line"]).alias("landed"),
         _records(F.array("line"), json_schema)[0].alias("record"),
     )
 

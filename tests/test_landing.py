@@ -25,6 +25,8 @@ def purchase(**changed):
     (purchase()[:-5], [None]),
     (purchase() + " more", [None]),
     (purchase() + purchase(), [None]),
+    (purchase() + "] more", [None]),
+    (purchase() + ', "x": {}', [None]),
     (purchase().replace('"', "'"), [None]),
     ("[1]", [None]),
     ("[]", [None]),

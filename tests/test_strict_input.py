@@ -25,6 +25,12 @@ def test_odd_json_gives_nulls(spark):
         GOOD.replace("2.5", "NaN"): (None, None),
         GOOD + " trailing": (None, None),
         GOOD + GOOD: (None, None),
+        GOOD + "] more": (None, None),
+        GOOD + "}": (None, None),
+        GOOD + ',"end":1': (None, None),
+        GOOD + ', "x": {"end": 1}': (None, None),
+        GOOD + '], "x": [{}': (None, None),
+        GOOD[:-1] + ', "coupon": {"a": {"b": "}"}}}  ': (1, 2.5),
         GOOD + "," + GOOD: (None, None),
         GOOD.replace('"', "'"): (None, None),
         GOOD[:40]: (None, None),
