@@ -51,13 +51,13 @@ def fill_gaps(
     that value in added buckets (and where they are null), other columns are
     null there.
 
-    Each occupied bucket looks up the next occupied one of its key (``lead``
-    over the aggregate, which has one row per occupied bucket, so its size is
-    bounded by the time span) and emits itself followed by the empty buckets
-    up to that next one. The input is aggregated once, and no join or union
-    is needed. The range is cut into days before its buckets are generated,
-    and the day rows are spread over the cluster first, so no array or task
-    holds more than a day of buckets even after a long gap.
+    Each occupied bucket looks up the next occupied one of its key and emits
+    itself followed by the empty buckets up to that one. The next bucket is
+    found within the day, so no task orders more than the buckets of a day; only the
+    first buckets of the days, one row for each, are put in order across days.
+    The range is cut into days before its buckets are generated, and the day
+    rows are spread over the cluster first, so no array or task holds more
+    than a day of buckets even after a long gap.
     """
     w = width_seconds(width)
     day = F.lit(SECONDS_PER_DAY).cast("bigint")
@@ -65,12 +65,27 @@ def fill_gaps(
     key_cols = [F.col(k) for k in keys]
     value_cols = [c for c in agg.columns if c not in keys and c != bucket_col]
     secs = F.unix_seconds(F.col(bucket_col))
-    following = F.lead(secs).over(Window.partitionBy(*key_cols).orderBy(secs))
-    ranges = agg.select(
+    own_day = secs - F.pmod(secs, day)
+    rows = agg.select(*key_cols, *[F.col(c) for c in value_cols], secs.alias("_at"), own_day.alias("_own_day"))
+    # Whole rows are compared, though only the time is used: so both uses of ``agg`` read the
+    # same columns, and Spark aggregates the input once for the two.
+    first = F.min(F.struct("_at", *value_cols))["_at"].alias("_first")
+    firsts = rows.groupBy(*key_cols, "_own_day").agg(first)
+    firsts = firsts.select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys],
+        F.col("_own_day").alias("_day_before"),
+        F.lead("_first").over(Window.partitionBy(*key_cols).orderBy("_own_day")).alias("_next_day"),
+    )
+    # Null-safe for the day too: a plain equality adds a filter to one of the two uses.
+    same_day = F.col("_own_day").eqNullSafe(F.col("_day_before"))
+    for k in keys:
+        same_day = same_day & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    within_day = F.lead("_at").over(Window.partitionBy(*key_cols, "_own_day").orderBy("_at"))
+    ranges = rows.withColumn("_following", within_day).join(firsts, same_day).select(
         *key_cols,
         *[F.col(c) for c in value_cols],
-        secs.alias("_at"),
-        F.coalesce(following - step, secs).alias("_until"),
+        "_at",
+        F.coalesce(F.coalesce("_following", "_next_day") - step, "_at").alias("_until"),
     )
     days = ranges.select(
         "*",

@@ -4,7 +4,8 @@ Instead of reloading the whole history at every refresh, each live metric keeps
 a small additive state per key in Spark's checkpointed state store (counts,
 sums and maxima per location, vehicle type, hour, city, product or time
 bucket) and, after every micro-batch, turns that state into the finished
-result, which is published atomically (``flowmetrics.streaming.publish``).
+result, which is published atomically (``flowmetrics.streaming.publish``). Of a time
+series, only the buckets that changed are written; readers fill the gaps.
 State is bounded by the number of distinct keys, not by the number of rows,
 and no watermark is used, so late records always count. Once the input is
 drained each result equals its batch counterpart in ``flowmetrics.operators``.
@@ -25,16 +26,22 @@ from flowmetrics.functions import newest_purchase_order, newest_trip_order
 from flowmetrics.operators import purchases, trips
 from flowmetrics.operators.timeseries import bucketed, fill_gaps, latest
 from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA, flat_schema
-from flowmetrics.streaming.publish import publish_version, read_published
+from flowmetrics.streaming.publish import KEEP_SECONDS, Publisher, read_published
 
 
 @dataclass(frozen=True)
 class LiveMetric:
-    """A live result: per-key streaming ``state`` and the ``finalize`` step applied to it."""
+    """A live result: per-key streaming ``state`` and the ``finalize`` step applied to it.
+
+    With ``keys``, the columns that tell the rows of the state apart, only the rows
+    that a micro-batch changes are written, and ``finalize`` is applied on reading. That
+    suits states that grow with time; ``schema`` is then that of the state too.
+    """
 
     state: Callable[[DataFrame], DataFrame]
     finalize: Callable[[DataFrame], DataFrame]
     schema: T.StructType
+    keys: tuple[str, ...] = ()
 
 
 def _schema(columns: str) -> T.StructType:
@@ -47,23 +54,29 @@ def start_live(
     out_dir: str,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
+    keep_seconds: float = KEEP_SECONDS,
 ) -> StreamingQuery:
     """Start maintaining ``metric`` over a streaming record DataFrame.
 
-    The state is aggregated in complete mode; each micro-batch's state table
-    is finalised and published as a new version of the result.
+    Each micro-batch publishes a new version of the result: the finished result
+    made from the whole state, or the changed rows of a metric with ``keys``.
+    Readers can go on with a version for ``keep_seconds`` after it was replaced.
     """
+    publisher = Publisher(records.sparkSession, out_dir, keep_seconds)
 
     def on_batch(state: DataFrame, batch_id: int) -> None:
         state.persist()
         try:
-            publish_version(metric.finalize(state), out_dir, batch_id)
+            if metric.keys:
+                publisher.publish_changes(state, metric.keys, batch_id)
+            else:
+                publisher.publish(metric.finalize(state), batch_id)
         finally:
             state.unpersist()
 
     writer = (
         metric.state(records)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update" if metric.keys else "complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
     )
@@ -74,7 +87,8 @@ def start_live(
 
 def read_live(spark: SparkSession, metric: LiveMetric, out_dir: str) -> DataFrame:
     """The current published result of a live metric."""
-    return read_published(spark, out_dir, metric.schema)
+    rows = read_published(spark, out_dir, metric.schema, keys=metric.keys)
+    return metric.finalize(rows) if metric.keys else rows
 
 
 # Trips -------------------------------------------------------------------
@@ -140,6 +154,7 @@ def windowed_metric(
         state=lambda records: bucketed(keep(records), ts_col, width, aggs()),
         finalize=lambda state: fill_gaps(state, width, fill),
         schema=schema,
+        keys=("window_start",),
     )
 
 
@@ -269,6 +284,7 @@ def start_live_latest(
     out_dir: str,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
+    keep_seconds: float = KEEP_SECONDS,
 ) -> StreamingQuery:
     """Keep the newest ``spec.n`` rows current.
 
@@ -278,6 +294,8 @@ def start_live_latest(
     not depend on failures; a late row enters only if it is among the newest.
     """
 
+    publisher = Publisher(records.sparkSession, out_dir, keep_seconds)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id == 0:  # nothing can have been published before the first batch
@@ -286,7 +304,7 @@ def start_live_latest(
             previous = read_published(spark, out_dir, spec.schema, before_batch=batch_id)
         current = latest(spec.keep(batch), spec.n, spec.order())
         merged = latest(previous.unionByName(current), spec.n, spec.order())
-        publish_version(merged, out_dir, batch_id)
+        publisher.publish(merged, batch_id)
 
     writer = (
         records.writeStream.outputMode("append")

@@ -42,3 +42,12 @@ def test_reports_run_without_python_evaluation(spark, tables_dir):
 def test_landed_files_are_parsed_without_a_shuffle(spark, tables_dir):
     plan = plan_text(landed_tables.trip_records(spark, tables_dir))
     assert "Exchange" not in plan
+
+
+def test_gap_filling_orders_buckets_within_days_and_reads_the_input_once(spark, tables_dir):
+    df = landed_tables.trip_traffic_per_minute(spark, tables_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
+    # What is gathered in one task are the first buckets of the days.
+    assert [after.splitlines()[1].count("key=[_own_day#") for after in plan.split("Exchange SinglePartition")[1:]] == [1]
