@@ -162,6 +162,11 @@ class PieceModel:
                 found += [known[word][1] for word in line.replace(" ", f" {SPACE}").split(" ")]
         return np.fromiter(chain.from_iterable(found), dtype=np.int32)
 
+    def forget(self) -> None:
+        """Release what was remembered about words; the pieces stay."""
+        self._known.clear()
+        self._fits.clear()
+
     def decode(self, ids) -> str:
         """The text of a sequence of ids."""
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -195,7 +200,10 @@ def decode(ids: Column, model: bytes) -> Column:
 
 
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
-    """Per row of ``docs``: doc_id, ids, n_ids, and whether the ids decode to the text again."""
+    """Per row of ``docs``: doc_id, ids, n_ids, and whether the ids decode to the text again.
+
+    A null or empty text has no ids and decodes to an empty text. Repeated rows each get a result.
+    """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = piece_model(model)
@@ -209,6 +217,7 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate(ids))
                 columns = [part.column(0), lists, pa.array(sizes), pa.array(same)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_ids", "round_trip"])
+        of.forget()  # the worker may idle on while other jobs need its memory
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {id_type}, ids array<int>, n_ids int, round_trip boolean")

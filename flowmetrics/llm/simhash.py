@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.components import connected_components
@@ -52,12 +52,15 @@ def simhash(text: str | None, shingle_words: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """(doc_id, fingerprint as a signed long) for every row of ``docs``."""
+    return docs.select("doc_id", _fingerprint(docs["text"], shingle_words).alias("fingerprint"))
 
+
+def _fingerprint(text: Column, shingle_words: int) -> Column:
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+    return fingerprint(text)
 
 
 def _block_masks(max_bits: int, blocks: int) -> list[int]:
@@ -167,13 +170,8 @@ def _spanning_links(prints: np.ndarray, table: np.ndarray, max_bits: int) -> tup
     return tuple(np.concatenate([prints[:0], *(f[i] for f in found)]) for i in (0, 1))
 
 
-def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id.
-
-    ``component_id`` is the smallest doc_id that can be reached over fingerprints
-    that differ in ``max_bits`` bits or fewer. Null and empty texts share
-    fingerprint 0. Repeated rows each get a result.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every row, and (fingerprint, root, component_id) of every fingerprint."""
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
     # Copies share a fingerprint: from here on each one is a single row.
     groups = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
@@ -182,17 +180,41 @@ def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
         "root", F.coalesce("root", "fingerprint")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    return prints, rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
+
+
+def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id.
+
+    ``component_id`` is the smallest doc_id that can be reached over fingerprints
+    that differ in ``max_bits`` bits or fewer. Null and empty texts share
+    fingerprint 0. Repeated rows each get a result.
+    """
+    prints, named = _grouped(docs, shingle_words, max_bits)
+    return prints.join(named.drop("root"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def near_unique(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest doc_id.
+    """``docs`` with one row of each group: the one with the smallest doc_id.
 
-    Rows that repeat that id stay as well, and so do rows without an id.
+    Of several rows with that id, or if no row of the group has an id, any one
+    stays.
     """
-    groups = near_groups(docs, shingle_words, max_bits).groupBy("doc_id")
-    copies = groups.agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).where("not stays")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
+    prints, named = _grouped(docs, shingle_words, max_bits)
+    named = saved(named, "fingerprint-components")
+    once = (F.count(F.lit(1)) == 1) & F.col("doc_id").isNotNull()
+    ids = prints.join(named, "fingerprint").groupBy("doc_id").agg(
+        once.alias("once"), F.max(F.col("doc_id") == F.col("component_id")).alias("stays")
+    )
+    ids = saved(ids, "document-ids")
+    columns = [docs[f"`{c}`"] for c in docs.columns]
+    elsewhere = ids.where("not once or not stays").select("doc_id")
+    plain = docs.where(docs["doc_id"].isNotNull()).join(elsewhere, "doc_id", "left_anti").select(*columns)
+    # An id does not tell these rows apart, so their texts are looked up once more.
+    shared = ids.where("not once").select(F.col("doc_id").alias("shared_id"))
+    rows = docs.join(shared, docs["doc_id"].eqNullSafe(shared["shared_id"]), "left_semi")
+    rows = rows.select(F.struct(*columns).alias("row"), _fingerprint(docs["text"], shingle_words).alias("fingerprint"))
+    kept = rows.join(named, "fingerprint").where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["root"])
+    return plain.union(kept.select("row.*"))

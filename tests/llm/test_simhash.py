@@ -78,7 +78,7 @@ def test_groups_of_documents(documents):
     ids = {9: 5, 5: 5, 7: 5, 3: 3, 4: 4, 6: 4}
     assert got == sorted((i, f"{plain_fingerprint(t):016x}", ids[i]) for i, t in rows)
     kept = sh.near_unique(docs)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 3, 4, 5]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
     assert kept.columns == docs.columns
 
 
