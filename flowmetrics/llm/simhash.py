@@ -208,12 +208,11 @@ def near_unique(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
     ids = prints.join(named, "fingerprint").groupBy("doc_id").agg(
         once.alias("once"), F.max(F.col("doc_id") == F.col("component_id")).alias("stays")
     )
-    ids = saved(ids, "document-ids")
     columns = [docs[f"`{c}`"] for c in docs.columns]
     elsewhere = ids.where("not once or not stays").select("doc_id")
     plain = docs.where(docs["doc_id"].isNotNull()).join(elsewhere, "doc_id", "left_anti").select(*columns)
     # An id does not tell these rows apart, so their texts are looked up once more.
-    shared = ids.where("not once").select(F.col("doc_id").alias("shared_id"))
+    shared = saved(ids.where("not once").select(F.col("doc_id").alias("shared_id")), "shared-ids")
     rows = docs.join(shared, docs["doc_id"].eqNullSafe(shared["shared_id"]), "left_semi")
     rows = rows.select(F.struct(*columns).alias("row"), _fingerprint(docs["text"], shingle_words).alias("fingerprint"))
     kept = rows.join(named, "fingerprint").where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["root"])
