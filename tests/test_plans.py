@@ -3,10 +3,17 @@
 import contextlib
 import io
 
-from flowmetrics.operators import trips
-from flowmetrics.plans import landed_tables
-from flowmetrics.schemas import TRIP_SCHEMA
+from flowmetrics.operators import purchases, trips
+from flowmetrics.plans import landed_tables, reports
+from flowmetrics.schemas import PURCHASE_SCHEMA, TRIP_SCHEMA
 from flowmetrics.sources import read_snapshot
+from tests.compare_rows import diff
+
+
+def assert_same_rows(one, other):
+    assert one.columns == other.columns
+    extra, missing = diff(one.collect(), other.collect())
+    assert not extra and not missing
 
 
 def plan_text(df):
@@ -51,3 +58,31 @@ def test_gap_filling_orders_buckets_within_days_and_reads_the_input_once(spark,
     assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
     # What is gathered in one task are the first buckets of the days.
     assert [after.splitlines()[1].count("key=[_own_day#") for after in plan.split("Exchange SinglePartition")[1:]] == [1]
+
+
+def test_reports_read_the_history_once_and_then_its_newest_rows(spark, tables_dir, tmp_path):
+    """Every figure equals that of its own operator; only the newest purchases go back to the snapshot."""
+    for kind, schema in (("trip", TRIP_SCHEMA), ("purchase", PURCHASE_SCHEMA)):
+        sink = str(tmp_path / kind)
+        getattr(landed_tables, f"{kind}_records")(spark, tables_dir).write.parquet(sink)
+        snapshot = read_snapshot(spark, sink, schema)
+        outputs = getattr(reports, f"{kind}_report")(snapshot)
+        back = {name for name, df in outputs.items() if any(f"/{kind}/" in file for file in df.inputFiles())}
+        assert back == ({"latest"} if kind == "purchase" else set())
+        if kind == "purchase":
+            assert "GreaterThanOrEqual(timestamp," in plan_text(outputs["latest"])
+            for city in (None, "Northport"):
+                kept, outputs = purchases.filter_city(snapshot, city), reports.purchase_report(snapshot, city)
+                assert_same_rows(outputs["kpis"], purchases.purchase_kpis(kept))
+                assert_same_rows(outputs["cities"], purchases.distinct_cities(snapshot))
+                assert_same_rows(outputs["revenue_per_product"], purchases.revenue_per_product(kept))
+                assert_same_rows(outputs["revenue_per_city"], purchases.revenue_per_city(kept))
+                assert_same_rows(outputs["revenue_trend"], purchases.revenue_trend(kept))
+                assert_same_rows(outputs["latest"], purchases.latest_purchases(kept))
+        else:
+            assert_same_rows(outputs["headline"].drop("peak_hour"), trips.trip_metrics(snapshot))
+            assert_same_rows(outputs["alerts"], trips.alerts(snapshot))
+            assert_same_rows(outputs["traffic_per_minute"], trips.traffic_per_window(snapshot))
+            assert_same_rows(outputs["latest_anomalies"], trips.latest_anomalies(snapshot))
+            assert_same_rows(outputs["latest_trips"], trips.latest_trips(snapshot))
+            assert_same_rows(outputs["fare_series"], trips.fare_series(snapshot))
