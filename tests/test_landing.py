@@ -56,10 +56,20 @@ def test_trips_by_day(spark, tmp_path):
 
     late = dt.datetime(2024, 3, 1, 23, 59, 59)
     arrive(late, late, None, dt.datetime(2024, 3, 2), dt.datetime(1969, 12, 31, 23))
-    first = compact_trips(spark, sink, str(tmp_path / "first"))
+    out = str(tmp_path / "by day")
+    first = compact_trips(spark, sink, out)
     days = sorted(str(r["event_date"]) for r in first.collect())
     assert days == ["1969-12-31", "2024-03-01", "2024-03-01", "2024-03-02", "None"]
     assert first.columns == [*TRIP_SCHEMA.fieldNames(), "event_date"]
-    arrive(late)
-    second = compact_trips(spark, sink, str(tmp_path / "second"))
-    assert second.where("event_date = date'2024-03-01'").count() == 3 and second.count() == 6
+    assert sorted(compact_trips(spark, sink, out).inputFiles()) == sorted(first.inputFiles())
+    arrive(late, None)
+    second = compact_trips(spark, sink, out)
+    assert second.where("event_date = date'2024-03-01'").count() == 3 and second.count() == 7
+    assert second.where("event_date IS NULL").count() == 2
+    # Only the two days with new records were written again; earlier readers keep theirs.
+    kept = {file.split("event_date=")[1].split("/")[0] for file in set(first.inputFiles()) & set(second.inputFiles())}
+    assert kept == {"1969-12-31", "2024-03-02"} and first.count() == 5
+
+
+def test_trips_by_day_of_a_missing_sink(spark, tmp_path):
+    assert compact_trips(spark, str(tmp_path / "none"), str(tmp_path / "out")).count() == 0
