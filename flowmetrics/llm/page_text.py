@@ -5,19 +5,21 @@ it. The streams of a host are aligned one after another into a template without
 alternatives: where they differ, a block becomes optional; where one repeats, a
 repeated group; where its text differs, a slot. The template tells which elements
 hold the varying text, and so where the host keeps its articles; marks such as
-<article> are one hint for that. Texts that most pages of a host share are left out.
+<article> are one hint for that. An article keeps all its text, also what the host
+repeats in each. Only where articles lie in the bare page, in no element of their own,
+the lines of the template before its first slot and after its last are left out.
 """
 
 import json
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from html import unescape
 
 import pandas as pd
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ NOT_TEXT_NAMES = re.compile(
 
 ASIDE = "?"  # before the name of an element that is left out unless it holds most of the varying text
 MARKED_WEIGHT = 10  # how much more a character counts inside an element marked as article
+MERGED_TEMPLATES = 32  # about how many templates of a host one task aligns
+_TEMPLATES = "host string, part long, pages long, template string"
 _VARIES = re.compile(r"[\d/]+")  # numbers in names, such as that of the page
 
 Block = tuple[str, str]  # path and text
@@ -137,13 +141,14 @@ def page_blocks(html: str | None) -> list[Block]:
 
 @dataclass
 class Part:
-    """One place of a template; ``text`` is None once pages differ there."""
+    """One place of a template; ``text`` is None once pages differ there, and ``pages`` have it."""
 
     path: str
     text: str | None
     chars: int
     optional: bool = False
     repeated: bool = False
+    pages: int = 1
 
 
 def _marked(name: str) -> bool:
@@ -200,16 +205,17 @@ class Template:
         parts: list[Part] = []
         i = j = 0
         for x, y, size in [*same, (len(a), len(b), 0)]:
-            parts += [Part(p.path, p.text, p.chars, True, p.repeated) for p in self.parts[i:x] + other.parts[j:y]]
+            parts += [replace(p, optional=True) for p in self.parts[i:x] + other.parts[j:y]]
             for p, q in zip(self.parts[x : x + size], other.parts[y : y + size]):
                 text = p.text if p.text == q.text else None
-                parts.append(Part(p.path, text, p.chars + q.chars, p.optional or q.optional, p.repeated or q.repeated))
+                optional, repeated = p.optional or q.optional, p.repeated or q.repeated
+                parts.append(Part(p.path, text, p.chars + q.chars, optional, repeated, p.pages + q.pages))
             i, j = x + size, y + size
         merged: list[Part] = []
         for p in parts:  # neighbours at one path are one repeated group
             if merged and merged[-1].path == p.path:
                 last = merged[-1]
-                merged[-1] = Part(p.path, None, last.chars + p.chars, last.optional and p.optional, True)
+                merged[-1] = Part(p.path, None, last.chars + p.chars, last.optional and p.optional, True, max(last.pages, p.pages))
             else:
                 merged.append(p)
         held = dict(self.held)
@@ -217,17 +223,31 @@ class Template:
             held[element] = [x + y for x, y in zip(held[element], sums)] if element in held else sums
         return Template(self.pages + other.pages, merged, held)
 
-    def rule(self) -> dict[str, list[str]]:
+    def _is_fixed(self, part: Part) -> bool:
+        """Whether nine pages in ten say the same there; a few odd pages of a host change nothing."""
+        return self.pages >= 3 and part.text is not None and 10 * part.pages >= 9 * self.pages
+
+    def _edge(self, parts: list[Part]) -> list[Part]:
+        """The fixed parts before the first slot; what few pages have is passed over."""
+        edge = []
+        for part in parts:
+            if self._is_fixed(part):
+                edge.append(part)
+            elif 10 * part.pages > self.pages:
+                return edge
+        return []  # no slot at all: copies of one page
+
+    def rule(self) -> dict[str, list]:
         """Where the articles are: the elements with most of the varying text of the pages that have them.
 
         ``inside`` has those with more than two thirds; ``kept`` has those that
-        their names would set aside, but that hold more than half.
+        their names would set aside, but that hold more than half. ``before`` and
+        ``after`` have the fixed blocks at the page's ends, unless they are most of it.
         """
         same: dict[str, int] = defaultdict(int)  # characters by element that are equal on all pages
-        for part in self.parts if self.pages >= 3 else []:
-            if part.text is not None and not part.optional:
-                for element in ["", *_elements(part.path)]:
-                    same[element] += part.chars
+        for part in filter(self._is_fixed, self.parts):
+            for element in ["", *_elements(part.path)]:
+                same[element] += part.chars
         inside, kept = [], []
         for element, (chars, total, pages) in self.held.items():
             chars -= same[element] * pages // self.pages
@@ -236,11 +256,11 @@ class Template:
                 inside.append(element)
             if 2 * chars > total and element.rsplit("/", 1)[-1].startswith(ASIDE):
                 kept.append(element)
-        return {"inside": inside, "kept": kept}
-
-
-def _text_hash(text: str) -> int:
-    return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
+        before, after = self._edge(self.parts), self._edge(self.parts[::-1])
+        if 2 * sum(p.chars for p in before + after) > sum(p.chars for p in self.parts):
+            before = after = []
+        ends = {name: [[p.path, line] for p in edge for line in p.text.split("\n")] for name, edge in (("before", before), ("after", after))}
+        return {"inside": inside, "kept": kept, **ends}
 
 
 def _set_aside(path: str, kept: set[str]) -> bool:
@@ -250,23 +270,29 @@ def _set_aside(path: str, kept: set[str]) -> bool:
     return any(name.startswith(ASIDE) and "/".join(names[: k + 1]) not in kept for k, name in enumerate(names))
 
 
-def main_text(html: str | None, rule: str | None = None, shared: Iterable[int] = ()) -> str:
-    """The article's blocks, joined by line feeds.
+def _without_ends(blocks: list[Block], before: list[list[str]], after: list[list[str]]) -> list[Block]:
+    """Blocks without those at the start and the end that the host's template has there."""
+    first, last = 0, len(blocks)
+    while first < last and list(blocks[first]) in before:
+        first += 1
+    while last > first and list(blocks[last - 1]) in after:
+        last -= 1
+    return blocks[first:last] or blocks
 
-    ``rule`` is that of the page's host, or else of the page alone; ``shared`` has
-    the hashes of texts that the host repeats. They stay where nothing else is
-    left, as in copies of one page.
-    """
+
+def main_text(html: str | None, rule: str | None = None) -> str:
+    """The article's blocks, joined by line feeds; ``rule`` is that of the page's host, or else of the page alone."""
     blocks = page_blocks(html)
     known = json.loads(rule) if rule else Template.of(blocks).rule()
-    kept, inside, shared = set(known["kept"]), set(known["inside"]), set(shared)
+    kept, inside = set(known["kept"]), set(known["inside"])
     blocks = [(path, text) for path, text in blocks if not _set_aside(path, kept)]
     holders = {element for path in {path for path, _ in blocks} for element in _elements(path) if element in inside}
-    if holders:
-        holder = max(holders, key=lambda element: (element.count("/"), element))
+    holder = max(holders, key=lambda element: (element.count("/"), element), default="")
+    if holder:
         blocks = [(path, text) for path, text in blocks if f"{path}/".startswith(f"{holder}/")]
-    texts = [text for _, text in blocks]
-    return "\n".join([text for text in texts if _text_hash(text) not in shared] or texts if shared else texts)
+    if "." not in holder and not any(map(_marked, holder.split("/"))):  # the bare page, not an element for articles
+        blocks = _without_ends(blocks, known["before"], known["after"])
+    return "\n".join(text for _, text in blocks)
 
 
 def _host(url: Column) -> Column:
@@ -274,54 +300,53 @@ def _host(url: Column) -> Column:
 
 
 def host_rules(pages: DataFrame) -> DataFrame:
-    """(host, rule, shared) of every host, from all its pages.
+    """(host, rule) of every host, from all its pages.
 
-    Each task first aligns its own pages of a host, so a host with a third of
-    all pages sends one small template from each task. Texts are counted by
-    their hashes; those on three pages and more than half of all are shared.
+    Each task first aligns its own pages of a host. The templates that tasks
+    made are then aligned in rounds, some of them at a time, so no task gets all
+    those of a host with a third of all pages.
     """
 
+    def rows(host: str, part: int, template: Template) -> tuple:
+        return host, part, template.pages, json.dumps([[list(vars(p).values()) for p in template.parts], template.held])
+
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, Template] = defaultdict(Template)
-        texts: dict[str, Counter] = defaultdict(Counter)
-        size = 0
+        part, size = TaskContext.get().partitionId() << 32, 0
 
-        def rows() -> pd.DataFrame:
-            made = [
-                (h, t.pages, json.dumps([[list(vars(p).values()) for p in t.parts], t.held]), list(texts[h]), list(texts[h].values()))
-                for h, t in found.items()
-            ]
-            return pd.DataFrame(made, columns=["host", "pages", "template", "texts", "times"])
+        def made() -> pd.DataFrame:
+            return pd.DataFrame([rows(h, part, t) for h, t in found.items()], columns=["host", "part", "pages", "template"])
 
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"]):
                 blocks = page_blocks(html)
                 found[host] = found[host].aligned(Template.of(blocks))
-                hashes = {_text_hash(text) for _, text in blocks}
-                texts[host].update(hashes)
-                size += len(hashes)
+                size += len(blocks)
             if size > 500_000:
-                yield rows()
+                yield made()
                 found.clear()
-                texts.clear()
-                size = 0
-        yield rows()
+                part, size = part + 1, 0
+        yield made()
 
-    def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def join(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         whole = Template()
-        for count, template in sorted(zip(rows["pages"], rows["template"])):
+        for count, template in sorted(zip(group["pages"], group["template"])):
             parts, held = json.loads(template)
-            whole = whole.aligned(Template(count, [Part(*p) for p in parts], held))
-        return pd.DataFrame({"host": [key[0]], "rule": [json.dumps(whole.rule())]})
+            whole = whole.aligned(Template(int(count), [Part(*p) for p in parts], held))
+        return pd.DataFrame([rows(*key, whole)], columns=["host", "part", "pages", "template"])
+
+    @F.pandas_udf("string")
+    def rule(pages: pd.Series, template: pd.Series) -> pd.Series:
+        read = ((int(count), *json.loads(text)) for count, text in zip(pages, template))
+        return pd.Series([json.dumps(Template(n, [Part(*p) for p in parts], held).rule()) for n, parts, held in read], dtype=object)
 
     read = pages.select(_host(F.col("url")).alias("host"), "html")
-    partial = saved(read.mapInPandas(align, "host string, pages long, template string, texts array<long>, times array<long>"), "host-templates")
-    rules = partial.select("host", "pages", "template").groupBy("host").applyInPandas(join, "host string, rule string")
-    sizes = partial.groupBy("host").agg(F.sum("pages").alias("pages")).where("pages >= 3")
-    counted = partial.select("host", F.explode(F.arrays_zip("texts", "times")).alias("of"))
-    repeated = counted.groupBy("host", "of.texts").agg(F.sum("of.times").alias("times")).where("times >= 3")
-    shared = repeated.join(sizes, "host").where("2 * times > pages").groupBy("host").agg(F.collect_list("texts").alias("shared"))
-    return rules.join(shared, "host", "left")
+    templates = saved(read.mapInPandas(align, _TEMPLATES), "host-templates")
+    while (most := templates.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
+        groups = -(-most // MERGED_TEMPLATES)
+        dealt = templates.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(groups)))
+        templates = saved(dealt.groupBy("host", "part").applyInPandas(join, _TEMPLATES), "host-templates")
+    return templates.select("host", rule("pages", "template").alias("rule"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -332,11 +357,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, rule: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, r, () if s is None else s.tolist()) for h, r, s in zip(html, rule, shared)], dtype=object)
+    def extract(html: pd.Series, rule: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, r) for h, r in zip(html, rule)], dtype=object)
 
     # Written first, so that the planner knows its size: a small table is sent to all tasks.
     rules = saved(host_rules(pages), "host-rules")
     read = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host")).join(rules, "host", "left")
-    texts = read.select("page_id", "url", extract("html", "rule", "shared").alias("text"))
+    texts = read.select("page_id", "url", extract("html", "rule").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -47,7 +47,7 @@ def test_unmarked_articles_come_from_the_host_template(spark):
 
 
 def test_hosts_that_mark_only_some_articles(spark):
-    """Marked or not, a page loses what its host repeats, inside the article too."""
+    """Marked or not, an article keeps all its lines, and a page loses those outside."""
     rows = []
     for i in range(12):
         story = f"<h2>Title {i}</h2><p>{'text %d ' % i * 30}</p><p>Read all our stories</p>"
@@ -55,7 +55,7 @@ def test_hosts_that_mark_only_some_articles(spark):
         rows.append((i, "http://mixed.example/", f"<body><div id=top>Our daily paper</div>{story}<p>All rights reserved</p>"))
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
     got = {r["page_id"]: r["text"] for r in pt.page_texts(pages).collect()}
-    assert got == {i: f"Title {i}\n" + " ".join([f"text {i}"] * 30) for i in range(12)}
+    assert got == {i: f"Title {i}\n" + " ".join([f"text {i}"] * 30) + "\nRead all our stories" for i in range(12)}
 
 
 @pytest.mark.parametrize("article", ["article", "div"])
@@ -80,3 +80,36 @@ def test_template_of_differing_pages():
         ("body/div", None, False),
         ("body/h2", "only", True),
     ]
+
+
+def texts_of(spark, pages):
+    rows = [(i, "http://host.example/", html) for i, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    return [r["text"] for r in pt.page_texts(table).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("element", ["article", "div class=story"])
+def test_articles_keep_lines_that_the_host_repeats(spark, element):
+    def page(*lines):
+        story = "".join(f"<p>{line}</p>" for line in lines)
+        return f"<body><div id=top>Our daily paper</div><{element}>{story}</{element.split()[0]}><div id=end>All rights reserved</div></body>"
+
+    recipes = [[f"Soup {i}", "Ingredients", f"{i} carrots and water " * 5] for i in range(6)]
+    assert texts_of(spark, [page(*lines) for lines in recipes]) == ["\n".join(lines).strip() for lines in recipes]
+    agency = [["Storm over the coast", "Heavy rain fell all night. " * 9 + "It stopped.", f"Updated {i}"] for i in range(4)]
+    agency += [[f"Other news {i}", f"Story {i} " * 30 + "ends.", "Updated"] for i in range(2)]
+    assert texts_of(spark, [page(*lines) for lines in agency]) == ["\n".join(lines) for lines in agency]
+
+
+def test_bare_pages_lose_the_fixed_ends_of_the_template(spark):
+    def page(i):
+        return f"<body><h1>Our daily paper</h1><h2>Title {i}</h2><p>{'text %d ' % i * 30}</p><h3>More</h3><p>rest {i}</p><h4>All rights reserved</h4>"
+
+    story = "Title {0}\n" + " ".join(["text {0}"] * 30) + "\nMore\nrest {0}"
+    assert texts_of(spark, [page(i) for i in range(40)] + ["<p>Gone"]) == [story.format(i) for i in range(40)] + ["Gone"]
+
+
+def test_templates_of_many_tasks_meet_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(pt, "MERGED_TEMPLATES", 2)
+    pages = spark.createDataFrame([(i, "http://paper.example/", plain(i)) for i in range(12)], "page_id long, url string, html string")
+    assert pt.host_rules(pages.repartition(9)).count() == 1
