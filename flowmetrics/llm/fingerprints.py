@@ -78,9 +78,9 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
 
     The next document has the next smaller doc_id, and after the last comes the
     first; null ids come last, and rows that share an id follow the hash of
-    their text. Null texts are empty. The ids are cut into ranges; each task
-    sorts its ranges, and the first document of each range, which the range
-    before it needs, is looked up beforehand: as many rows as ranges.
+    their text. Null texts are empty. The ids are cut into ranges, and each task
+    sorts its ranges. A copy of the first document of each range goes to the end
+    of the range before it, which compares with it.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -98,39 +98,34 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
         .groupBy("range")
         .agg(F.first("text").alias("text"))
     )
-    starts = {r["range"]: r["text"] for r in first.collect()}
-    present = sorted(starts)
-    after = {r: starts[present[(i + 1) % len(present)]] for i, r in enumerate(present)}
+    present = sorted(r["range"] for r in tops.select("range").collect()) or [0]
+    before = F.create_map(*[F.lit(x) for i, r in enumerate(present) for x in (r, present[i - 1])])[F.col("range")]
+    borrowed = first.select(F.lit(None).cast("long").alias("doc_id"), "text", before.alias("range"), F.lit(True).alias("borrowed"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             done = []
-            for doc_id, text, place in zip(batch["doc_id"], batch["text"], batch["range"]):
+            for doc_id, text, is_borrowed in zip(batch["doc_id"], batch["text"], batch["borrowed"]):
                 hashes = shingle_hashes(text)
-                now = (doc_id, text, place, _signature(hashes), shingle_set(hashes))
+                now = (doc_id, text, _signature(hashes), shingle_set(hashes))
                 if held is not None:
-                    done.append(_compared(held, now, after))
-                held = now
+                    done.append(_compared(held, now))
+                held = None if is_borrowed else now
             yield _frame(done)
-        if held is not None:
-            yield _frame([_compared(held, None, after)])
 
     return (
-        ranged.repartitionByRange(ranges, "range")
-        .sortWithinPartitions("range", F.col("doc_id").desc(), F.xxhash64("text").desc())
+        ranged.withColumn("borrowed", F.lit(False))
+        .unionByName(borrowed)
+        .repartitionByRange(ranges, "range")
+        .sortWithinPartitions("range", "borrowed", F.col("doc_id").desc(), F.xxhash64("text").desc())
         .mapInPandas(compare, COLUMNS)
     )
 
 
-def _compared(own: tuple, following: tuple | None, after: dict[int, str]) -> tuple:
-    doc_id, text, place, print_, shingles = own
-    if following is None or following[2] != place:
-        other = after[place]
-        other_print = signature(other)
-    else:
-        other, other_print = following[1], following[3]
-    edited = _edited(text, other)
+def _compared(own: tuple, following: tuple) -> tuple:
+    doc_id, text, print_, shingles = own
+    edited = _edited(text, following[1])
     edited_print = signature(edited)
     return (
         None if pd.isna(doc_id) else int(doc_id),
@@ -139,7 +134,7 @@ def _compared(own: tuple, following: tuple | None, after: dict[int, str]) -> tup
         print_.tobytes().hex(),
         edited_print.tobytes().hex(),
         likeness(print_, edited_print),
-        likeness(print_, other_print),
+        likeness(print_, following[2]),
         shingles,
     )
 
@@ -185,7 +180,7 @@ def near_links(docs: DataFrame, prints: DataFrame, least: float = 0.8) -> DataFr
     roots = connected_components(stars).withColumnRenamed("node", "shingles")
     whole = saved(roots.union(roots.select("root", "root").distinct()), "fingerprint-candidates")
     # Sets that hang together are compared at once. Where that would be too many, only those that share a band are.
-    large = F.broadcast(whole.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > CELL))  # few rows
+    large = whole.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > CELL)
     one = F.lit(1).cast("long").alias("size")
     small = whole.join(large, "root", "left_anti").select(F.col("root").alias("unit"), "shingles", one)
     hanging = whole.join(large, "root", "left_semi").select("shingles")
@@ -214,9 +209,10 @@ def near_links(docs: DataFrame, prints: DataFrame, least: float = 0.8) -> DataFr
             numbers, sets = zip(*((row[3], np.frombuffer(row[4], np.uint32)) for row in cell))
             yield pd.DataFrame([(numbers[a], numbers[b]) for a, b in _spanning_links(sets, least)], columns=["a", "b"], dtype="int64")
 
-    # Only texts that may have near copies are read again; their ids go to all tasks.
-    chosen = prints.join(whole, "shingles", "left_semi").select(F.col("first_id").alias("id")).distinct()
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    # Only texts that may have near copies are read again. Their ids are written first, so that Spark knows
+    # whether they are few enough to be sent to all tasks.
+    chosen = saved(prints.join(whole, "shingles", "left_semi").select(F.col("first_id").alias("id")).distinct(), "near-candidates")
+    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     members = texts.select("text").mapInPandas(read, "shingles long, members binary").dropDuplicates(["shingles"])
     return (
         cells.join(members, "shingles")
@@ -255,6 +251,6 @@ def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 def compared(docs: DataFrame) -> DataFrame:
     """The edit comparison of each document, and as near_id the smallest doc_id among its near copies and itself."""
-    groups = F.broadcast(near_groups(docs))  # only documents with near copies
+    groups = saved(near_groups(docs), "near-copies")
     rows = edit_comparison(docs).join(groups, "shingles", "left")
     return rows.withColumn("near_id", F.coalesce("near_id", "doc_id")).drop("shingles")
