@@ -7,7 +7,7 @@ import os
 from flowmetrics.operators import trips
 from flowmetrics.schemas import TRIP_SCHEMA, flat_schema
 from flowmetrics.sources import read_snapshot, trip_records_from_files
-from flowmetrics.streaming import ingest_purchases, ingest_trips, trip_stream
+from flowmetrics.streaming import ingest_purchases, ingest_trips, pack_landed_files, trip_stream
 from flowmetrics.streaming import live
 
 DRAIN = {"availableNow": True}
@@ -146,3 +146,23 @@ def test_ingest_reads_files_in_day_folders(spark, tmp_path):
     sink = str(tmp_path / "sink")
     drain(ingest_trips(spark, str(landing), sink, str(tmp_path / "ckpt"), trigger=DRAIN))
     assert sorted(r.fare for r in read_snapshot(spark, sink, TRIP_SCHEMA).collect()) == [100, 200]
+
+
+def test_packed_files_stream_in_landing_order(spark, tmp_path):
+    bodies = ["", trip_body(0, 0) + "\r\n" + trip_body(0, 0), *[trip_body(i, i) for i in range(1, 40)], trip_body(39, 39)]
+    files = [(f"{97 * i % 101}.json", BASE + dt.timedelta(minutes=i), body) for i, body in enumerate(bodies)]
+    landing = str(tmp_path / "landing")
+    table = spark.createDataFrame(files[::-1], "file_name string, landed_at timestamp, body string")
+    pack_landed_files(table, f"{landing}/packs", packs=4, max_files=7)
+    n_packs = sum(name.endswith(".parquet") for name in os.listdir(f"{landing}/packs"))
+    for distinct, fares in ((False, [0, 0, *range(1, 40), 39]), (True, [0, 0, *range(1, 40)])):
+        sink = str(tmp_path / f"sink-{distinct}")
+        query = drain(ingest_trips(spark, landing, sink, f"{sink}-ckpt", trigger=DRAIN, max_files=1, distinct_files=distinct, packed=True))
+        sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+        assert len(sizes) == n_packs and sum(sizes) == len(files) and max(sizes) <= 7
+        assert sorted(r.fare for r in read_snapshot(spark, sink, TRIP_SCHEMA).collect()) == fares
+    batches = []
+    records = trip_stream(spark, landing, max_files=1, packed=True)
+    seen = records.writeStream.foreachBatch(lambda df, n: batches.append([r.fare for r in df.collect()]))
+    drain(seen.option("checkpointLocation", str(tmp_path / "seen")).trigger(**DRAIN).start())
+    assert [fare for batch in batches for fare in batch] == [0, 0, *range(1, 40), 39]
