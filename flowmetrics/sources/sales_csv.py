@@ -19,6 +19,9 @@ _NUMBER_TEXT = {
     "integer": r"^-?[0-9]+\z",
 }
 
+# An export is compressed, and a compressed file is read by one task: so many lines keep its part small.
+EXPORT_FILE_LINES = 250_000
+
 # RFC 4180 quoting: a quote inside a quoted cell is written twice.
 _CSV_OPTIONS = {
     "header": "true",
@@ -50,7 +53,7 @@ def _typed(field: T.StructField) -> Column:
 
 
 def write_sales_csv(df: DataFrame, path: str) -> None:
-    """Write text cells as a sales CSV export with a header line.
+    """Write text cells as a sales CSV export: gzip files, each with a header line.
 
     Null and empty cells are both written as an empty cell, which the reader
     turns back into null. White space is preserved.
@@ -60,5 +63,7 @@ def write_sales_csv(df: DataFrame, path: str) -> None:
         .options(**_CSV_OPTIONS)
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", EXPORT_FILE_LINES)
         .csv(path)
     )

@@ -10,7 +10,7 @@ import os
 from flowmetrics.operators import cleaning, sales
 from flowmetrics.plans import sales_jobs
 from flowmetrics.schemas import SALES_COLUMNS, SALES_RAW_SCHEMA
-from flowmetrics.sources import read_sales_csv
+from flowmetrics.sources import read_sales_csv, write_sales_csv
 
 HEADER = ",".join(SALES_COLUMNS)
 
@@ -169,3 +169,14 @@ def test_normalize_measures_drops_null_totals(spark):
     out = cleaning.normalize_measures(df).collect()
     assert [(r.total_amount, r.quantity) for r in out] == [(1.5, 2)]
     assert dict(cleaning.normalize_measures(df).dtypes) == {"total_amount": "double", "quantity": "int"}
+
+
+def test_export_is_compressed_and_still_read_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowmetrics.sources.sales_csv.EXPORT_FILE_LINES", 3)
+    names = ["transaction_id", "customer_id", "product", "category", "price", "quantity", "transaction_date"]
+    rows = [(f"T{i}", "C", 'a "b",', " x ", "1.5", "2", "2024-03-01") for i in range(10)]
+    out = str(tmp_path / "export")
+    write_sales_csv(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).coalesce(1), out)
+    files = [path.name for path in (tmp_path / "export").iterdir() if path.name.startswith("part-")]
+    assert len(files) == 4 and all(name.endswith(".csv.gz") for name in files)
+    assert sorted(r.transaction_id for r in read_sales_csv(spark, out).collect()) == [row[0] for row in rows]
