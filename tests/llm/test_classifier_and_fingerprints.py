@@ -78,6 +78,12 @@ def test_fingerprints_of_odd_tables(documents):
     assert fp.edit_comparison(documents([(5, "alone here")])).first()["near_next"] == 1.0
 
 
+def test_fingerprints_are_shuffled_as_bytes(documents):
+    """Hex digits, twice the size, are only written once the groups of near copies are joined."""
+    plan = fp.compared(documents([(1, "some text"), (2, "other text")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("hex(fingerprint") < plan.index("Join LeftOuter")
+
+
 @pytest.mark.parametrize("cell", [2_000, 4])
 def test_near_copies_are_found_anywhere(documents, monkeypatch, cell):
     """Groups equal those of comparing all pairs, also where they are dealt to several tasks."""
