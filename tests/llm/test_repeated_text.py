@@ -81,3 +81,19 @@ def test_text_without_repeats(documents):
 def test_empty_table(documents):
     assert rt.repeated_bytes(documents([])).count() == 0
     assert rt.without_repeats(documents([])).count() == 0
+
+
+def test_shared_passages_go_from_the_length_on(documents):
+    """Of passages that two documents share, those of 400 bytes and more go whole, and shorter ones stay whole."""
+    rng = random.Random(5)
+
+    def noise(size):
+        return "".join(rng.choices("abcdefgh ijklmnop", k=size))
+
+    texts, expected = [], []
+    for size in range(300, 601, 4):
+        passage = noise(size)
+        texts += [f"{noise(rng.randint(0, 900))}1{passage}2", f"3{passage}4{noise(rng.randint(0, 900))}"]
+        expected += [size if size >= 400 else 0] * 2
+    got = {r["doc_id"]: r["n_removed"] for r in rt.repeated_bytes(documents(list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
