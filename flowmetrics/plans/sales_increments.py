@@ -87,8 +87,10 @@ def _new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
     Stored rows that arrived again are looked up first. That is a filter on the large
     table: it is scanned for the days of the export only, and not shuffled if the
-    export is small enough to be sent to all tasks.
+    export is small enough to be sent to all tasks. A larger export is shuffled once for
+    both joins, since both take the same columns of it; line totals are worked out again.
     """
+    arrived = arrived.select(*SALES_COLUMNS)
 
     def same(a: DataFrame, b: DataFrame) -> list:
         return [a[c].eqNullSafe(b[c]) for c in SALES_COLUMNS]
@@ -96,7 +98,7 @@ def _new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     first, last = arrived.agg(F.min("transaction_date"), F.max("transaction_date")).first()
     stored = stored.where(F.col("transaction_date").between(F.lit(first), F.lit(last))).select(*SALES_COLUMNS)
     again = stored.join(arrived, same(stored, arrived), "left_semi")
-    return arrived.join(again, same(arrived, again), "left_anti")
+    return arrived.join(again, same(arrived, again), "left_anti").transform(cleaning.with_total_amount)
 
 
 def add_sales_export(spark: SparkSession, csv_path: str, root: str) -> AddedExport:

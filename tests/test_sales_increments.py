@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from flowmetrics.operators import cleaning
 from flowmetrics.plans import sales_increments as inc
 from flowmetrics.plans import sales_jobs
-from flowmetrics.sources import write_sales_csv
+from flowmetrics.schemas import SALES_CLEAN_SCHEMA
+from flowmetrics.sources import read_sales_csv, write_sales_csv
 
 COLUMNS = "transaction_id string, customer_id string, product string, category string, price string, quantity string, transaction_date string"
 
@@ -96,3 +98,22 @@ def test_stored_rows_outside_the_days_of_the_export_are_not_scanned(spark, tmp_p
     arrived = stored.where("transaction_date = '2024-02-29'")
     plan = inc._new_rows(arrived, stored)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(transaction_date,2024-02-29)" in plan
+
+
+def test_a_large_export_is_shuffled_once_to_find_its_new_rows(spark, tmp_path, capsys):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    clean = {name: str(tmp_path / name) for name in ("arrived", "stored")}
+    for name, path in clean.items():
+        cleaning.clean_sales(read_sales_csv(spark, export(spark, made_up_lines(7), f"{path}-csv"))).write.parquet(path)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        new = inc._new_rows(*[spark.read.parquet(clean[name]) for name in ("arrived", "stored")])
+        assert new.columns == SALES_CLEAN_SCHEMA.fieldNames() and new.count() == 0
+        new.explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") == 2
