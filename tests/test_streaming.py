@@ -166,3 +166,20 @@ def test_packed_files_stream_in_landing_order(spark, tmp_path):
     seen = records.writeStream.foreachBatch(lambda df, n: batches.append([r.fare for r in df.collect()]))
     drain(seen.option("checkpointLocation", str(tmp_path / "seen")).trigger(**DRAIN).start())
     assert [fare for batch in batches for fare in batch] == [0, 0, *range(1, 40), 39]
+
+
+def test_live_state_is_kept_in_few_partitions(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for i in range(3):
+        land(landing, f"{i}.json", trip_body(i, 100), i)
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        out = str(tmp_path / "out")
+        query = drain(live.start_live(live.TRIP_VEHICLE_COUNTS, trip_stream(spark, landing), out, str(tmp_path / "ckpt"), trigger=DRAIN))
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == live.STATE_PARTITIONS
+    assert [tuple(row) for row in live.read_live(spark, live.TRIP_VEHICLE_COUNTS, out).collect()] == [("Car", 3)]
